@@ -69,7 +69,8 @@ def sorted_set(value: Column) -> Column:
 
 def user_aggregates(df: DataFrame, rules: dict[str, RuleSpec], config: JobConfig = JobConfig(), *,
                     clicks: bool = True, categories: bool = True, labels: bool = False,
-                    net_os: bool = False, keys: list[str] | None = None) -> DataFrame:
+                    net_os: bool = False, keys: list[str] | None = None,
+                    keep_click_titles: bool = False) -> DataFrame:
     """One row per user present in ``df`` (cleaned-log rows), with the requested feature groups.
 
     - ``clicks``: history-click features (products, days, module, rule and year counts).
@@ -77,7 +78,8 @@ def user_aggregates(df: DataFrame, rules: dict[str, RuleSpec], config: JobConfig
     - ``net_os``: history sets of normalised networks and systems, with their most frequent
       (ties to the smallest) and greatest values.
     - ``labels``: the label-period product set and click count.
-    Every user also gets ``history_rows``, so callers can keep only users with history.
+    Every user also gets ``history_rows``, so callers can keep only users with history;
+    ``keep_click_titles`` keeps the distinct history-click titles (``_click_titles``) for merging.
     """
     keys = keys or KEYS
     hist = _history(config)
@@ -135,7 +137,7 @@ def user_aggregates(df: DataFrame, rules: dict[str, RuleSpec], config: JobConfig
     if labels:
         derived["n_labels"] = F.size("labels").cast("bigint")
     out = out.withColumns(derived)
-    return out.drop("_click_titles") if clicks else out
+    return out.drop("_click_titles") if clicks and not keep_click_titles else out
 
 
 USER_FEATURE_COLUMNS_HEAD = ["products", "n_products", "first_day", "last_day"]
