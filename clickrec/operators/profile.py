@@ -161,12 +161,17 @@ def product_popularity(clicks: DataFrame) -> DataFrame:
         F.row_number().over(ordered).alias("rank"))
 
 
-def user_click_sequences(events: DataFrame, cutoff: int) -> DataFrame:
-    """Each user's history products (any event) in event-time order, repeats kept."""
-    rows = (events.filter(F.col("date") < F.lit(cutoff))
+def history_product_rows(events: DataFrame, cutoff: int) -> DataFrame:
+    """History rows (any event) that carry a valid product id: the click-sequence corpus."""
+    return (events.filter(F.col("date") < F.lit(cutoff))
             .select("cohort", "userid", "eventtime", "eventname",
                     extract_product_id("eventbody").alias("product_id"))
             .filter(F.col("product_id").isNotNull()))
+
+
+def user_click_sequences(events: DataFrame, cutoff: int) -> DataFrame:
+    """Each user's history products (any event) in event-time order, repeats kept."""
+    rows = history_product_rows(events, cutoff)
     seq = rows.groupBy("cohort", "userid").agg(
         F.array_sort(F.collect_list(F.struct("eventtime", "product_id", "eventname"))).alias("s"))
     return seq.select("cohort", "userid", F.transform("s", lambda x: x["product_id"]).alias("products"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import JobConfig
-from ..operators import profile
+from ..operators import embeddings, profile
 from ..operators.clean import CLEAN_COLUMNS, qualifying_clicks as select_clicks
 from ..session import new_output_path
 from ..sources.event_log import read_city_alias, read_city_tiers
@@ -99,6 +99,19 @@ def user_click_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.user_click_sequences(raw_log(spark, data_dir), CONFIG.cutoff)
 
 
+def product_sequence_embeddings(spark: SparkSession, data_dir: str, dim: int = 50) -> DataFrame:
+    """Fifty numbers per user: the mean Word2Vec vector of their history products.
+
+    Product vectors are learned from both cohorts' time-ordered history sequences, so products
+    viewed near each other in time lie close together; a user's vector summarises what they
+    looked at, for models that want a dense view of the product sets.
+    """
+    rows = profile.history_product_rows(raw_log(spark, data_dir), CONFIG.cutoff)
+    vectors = embeddings.fit_product_vectors(embeddings.sequence_sentences(rows), dim=dim,
+                                             seed=CONFIG.seed)
+    return embeddings.user_mean_vectors(rows, vectors, dim)
+
+
 def log_quality_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Quality checks of both raw cohorts, written as a small table beside the cleaned log."""
     report = profile.log_quality_report(raw_log(spark, data_dir, "train").drop("cohort"), "train", CONFIG) \
