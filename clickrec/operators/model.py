@@ -8,6 +8,8 @@ of narrow transforms: no shuffle, one pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -66,13 +68,14 @@ def cross_fit(pairs: DataFrame, params: ModelConfig) -> tuple[DataFrame, list]:
     """Out-of-fold scores for every pair and the fold models.
 
     ``pairs`` has user_id, product_id, label, fold and features. Fold ``i``'s model is trained on
-    the other folds only and scores fold ``i``.
+    the other folds only and scores fold ``i``. The fold models are fitted concurrently: each fit
+    is a sequence of small Spark jobs, so running them side by side keeps the executors busy.
     """
-    models, scored = [], []
-    for i in range(params.n_folds):
-        model = fit_click_model(pairs.filter(F.col("fold") != i), params)
-        models.append(model)
-        scored.append(positive_probability(model, pairs.filter(F.col("fold") == i), "score"))
+    with ThreadPoolExecutor(max_workers=params.n_folds) as pool:
+        models = list(pool.map(
+            lambda i: fit_click_model(pairs.filter(F.col("fold") != i), params), range(params.n_folds)))
+    scored = [positive_probability(m, pairs.filter(F.col("fold") == i), "score")
+              for i, m in enumerate(models)]
     oof = scored[0]
     for s in scored[1:]:
         oof = oof.unionByName(s)

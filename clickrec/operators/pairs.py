@@ -48,6 +48,35 @@ def expand_pairs(users: DataFrame, candidates: list[str], key: str = "user_id",
     return pairs
 
 
+def own_click_maps(clicks: DataFrame, candidates: list[str], key: str = "userid") -> DataFrame:
+    """(key, own_clicks map<product, clicks>, n_clicks): each user's clicks on each candidate.
+
+    Counting runs per (user, product) with partial aggregation, so a heavy account's rows are
+    combined inside each task first; a user's map holds at most one entry per candidate.
+    """
+    cands = F.array(*[F.lit(c) for c in candidates]) if candidates else F.array().cast("array<string>")
+    counts = (clicks.filter(F.array_contains(cands, F.col("product_id")))
+              .groupBy(key, "product_id").agg(F.count(F.lit(1)).alias("n")))
+    return counts.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct("product_id", "n"))).alias("own_clicks"),
+        F.sum("n").alias("n_clicks"))
+
+
+def add_pair_features(pairs: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Pair columns from the user's own-click map and the candidates' global click shares."""
+    smap = F.create_map(*[x for p, v in shares.items() for x in (F.lit(p), F.lit(float(v)))]) \
+        if shares else F.create_map().cast("map<string,double>")
+    own = F.coalesce(F.col("own_clicks")[F.col("product_id")], F.lit(0)).cast("double")
+    return pairs.withColumns({
+        "pair_own_clicks": own,
+        "pair_own_share": F.when(F.col("n_clicks") > 0, own / F.col("n_clicks")).otherwise(F.lit(0.0)),
+        "pair_cand_share": F.coalesce(smap[F.col("product_id")], F.lit(0.0)),
+    })
+
+
+PAIR_FEATURES = ["pair_own_clicks", "pair_own_share", "pair_cand_share"]
+
+
 def sample_negatives(negatives: DataFrame, ratio: float, seed: int, key: str = "userid") -> DataFrame:
     """Per user, exactly floor(ratio * k) of their k negative rows, drawn by a seeded hash.
 

@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 from ..config import JobConfig
 from ..operators import encoding as enc
 from ..operators.features import count_feature_columns
-from ..operators.pairs import assign_folds, candidate_list, expand_pairs, sample_negatives, seeded_hash
+from ..operators.pairs import (
+    PAIR_FEATURES,
+    add_pair_features,
+    assign_folds,
+    candidate_list,
+    expand_pairs,
+    own_click_maps,
+    sample_negatives,
+    seeded_hash,
+)
 from ..operators.ranking import dense_rank_distributed
 from ..session import new_output_path, write_and_reload
+from .common import parsed_log
 from .feature_jobs import build_user_features, candidate_products, dominant_category
 
 CONFIG = JobConfig()
@@ -60,6 +70,8 @@ class ModelData:
             names += [("candidate", p, f"candidate_{p}") for p in self.candidates]
         else:
             names += [("candidate", "code", "candidate_code")]
+        if self.config.pair_features:
+            names += [("pair", c[len("pair_"):], c) for c in PAIR_FEATURES]
         return names
 
 
@@ -93,11 +105,45 @@ def _candidate_vectors(pairs: DataFrame, candidates: list[str], config: JobConfi
     return pairs.withColumn("cand_code", codes[F.col("product_id")]), "cand_code"
 
 
-def attach_features(pairs: DataFrame, candidates: list[str], config: JobConfig) -> DataFrame:
-    """Assemble each pair's model vector: the user's vector, then the candidate's encoding."""
+def attach_features(pairs: DataFrame, candidates: list[str], config: JobConfig,
+                    shares: dict[str, float] | None = None) -> DataFrame:
+    """Assemble each pair's model vector: the user's vector, the candidate's encoding, then
+    the pair features (which need ``own_clicks`` and ``n_clicks`` on the pair rows)."""
     with_cand, cand_col = _candidate_vectors(pairs, candidates, config)
-    return VectorAssembler(inputCols=["user_vec", cand_col], outputCol="features") \
-        .transform(with_cand).drop("user_vec", cand_col)
+    inputs = ["user_vec", cand_col]
+    if config.pair_features:
+        with_cand = add_pair_features(with_cand, shares or {})
+        inputs += PAIR_FEATURES
+    return VectorAssembler(inputCols=inputs, outputCol="features") \
+        .transform(with_cand).drop("user_vec", cand_col, *PAIR_FEATURES, "own_clicks", "n_clicks")
+
+
+def history_clicks(spark: SparkSession, data_dir: str, cohort: str, config: JobConfig) -> DataFrame:
+    """Qualifying history clicks with a valid product, as (userid, product_id)."""
+    log = parsed_log(spark, data_dir, cohort, config)
+    return (log.filter((F.col("date") < F.lit(config.cutoff)) & F.col("is_click")
+                       & F.col("product_id").isNotNull()).select("userid", "product_id"))
+
+
+def candidate_shares(train_clicks: DataFrame, candidates: list[str]) -> dict[str, float]:
+    """Each candidate's share of all train history clicks (0 when never clicked)."""
+    counts = (train_clicks.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+              .join(F.broadcast(train_clicks.sparkSession.createDataFrame(
+                  [(c,) for c in candidates], "product_id string")), "product_id", "right")
+              .select("product_id", F.coalesce("n", F.lit(0)).alias("n")))
+    rows = counts.collect()
+    total = train_clicks.count()
+    return {r["product_id"]: (r["n"] / total if total else 0.0) for r in rows}
+
+
+def _with_own_clicks(users: DataFrame, spark: SparkSession, data_dir: str, cohort: str,
+                     candidates: list[str], config: JobConfig) -> DataFrame:
+    """Attach each user's own-click map (one row per user, so the join is at user grain)."""
+    if not config.pair_features:
+        return users
+    maps = own_click_maps(history_clicks(spark, data_dir, cohort, config), candidates) \
+        .withColumnRenamed("userid", "user_id")
+    return users.join(maps, "user_id", "left")
 
 
 def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = CONFIG) -> ModelData:
@@ -109,17 +155,21 @@ def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = C
     count_cols = count_feature_columns(config, net_os=config.net_os_features)
     space = enc.FeatureSpace.fit(pruning, catalog, count_cols)
     candidates = candidate_list(candidate_products(spark, data_dir))
+    shares = candidate_shares(history_clicks(spark, data_dir, "train", config), candidates) \
+        if config.pair_features else {}
 
     labelled = space.user_vectors(train_users.filter(F.size("labels") > 0), families) \
         .select("user_id", "labels", "user_vec")
-    labelled = assign_folds(labelled, config.model.n_folds, config.seed)
-    train_pairs = attach_features(expand_pairs(labelled, candidates), candidates, config) \
+    labelled = _with_own_clicks(assign_folds(labelled, config.model.n_folds, config.seed),
+                                spark, data_dir, "train", candidates, config)
+    train_pairs = attach_features(expand_pairs(labelled, candidates), candidates, config, shares) \
         .select("user_id", "product_id", "label", "fold", "features")
     train_pairs = write_and_reload(train_pairs, spark, "training_pairs")
 
-    scoring_users = space.user_vectors(test_users, families).select("user_id", "user_vec")
-    test_pairs = attach_features(expand_pairs(scoring_users, candidates, labels=None), candidates, config) \
-        .select("user_id", "product_id", "features")
+    scoring_users = _with_own_clicks(space.user_vectors(test_users, families).select("user_id", "user_vec"),
+                                     spark, data_dir, "test", candidates, config)
+    test_pairs = attach_features(expand_pairs(scoring_users, candidates, labels=None), candidates,
+                                 config, shares).select("user_id", "product_id", "features")
     test_pairs = write_and_reload(test_pairs, spark, "scoring_pairs")
     return ModelData(config, train_users, test_users, catalog, pruning, space, candidates,
                      train_pairs, test_pairs)

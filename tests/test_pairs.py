@@ -10,7 +10,9 @@ from collections import Counter
 
 import pytest
 
-from clickrec.operators.pairs import assign_folds
+from pyspark.sql import functions as F
+
+from clickrec.operators.pairs import add_pair_features, assign_folds, own_click_maps
 from clickrec.plans import feature_jobs, pair_jobs
 from clickrec.plans.pair_jobs import SAMPLE_RATIO
 
@@ -131,3 +133,20 @@ def test_shuffled_export_is_a_numbered_permutation(spark, small):
     again = {(r.user_id, r.product_id): r.shuffle_pos
              for r in pair_jobs.shuffled_training_export(spark, small).collect()}
     assert again == {(r.user_id, r.product_id): r.shuffle_pos for r in rows}
+
+
+def test_pair_features_count_own_clicks_on_the_candidate(spark):
+    # Made-up clicks: user 1 clicks a twice and b once, user 2 only a product outside the list.
+    clicks = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (1, "b"), (2, "z"), (1, None)], "userid bigint, product_id string")
+    maps = own_click_maps(clicks, ["a", "b", "c"])
+    users = spark.createDataFrame([(1,), (2,), (3,)], "userid bigint").join(maps, "userid", "left")
+    pairs = add_pair_features(users.withColumn("product_id", F.explode(F.array(*map(F.lit, "abc")))),
+                              {"a": 0.5, "b": 0.25})
+    got = {(r.userid, r.product_id): (r.pair_own_clicks, r.pair_own_share, r.pair_cand_share)
+           for r in pairs.collect()}
+    assert got[(1, "a")] == (2.0, 2 / 3, 0.5)
+    assert got[(1, "b")] == (1.0, 1 / 3, 0.25)
+    assert got[(1, "c")] == (0.0, 0.0, 0.0)
+    assert got[(2, "a")] == (0.0, 0.0, 0.5)
+    assert got[(3, "b")] == (0.0, 0.0, 0.25)
