@@ -172,10 +172,8 @@ def stacked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = hit_rate_by_fold(level2.oof, _labelled(data), MAIN_JOB.k)
     overall = rates.filter(F.col("fold").isNull()).first()
     log.warning("level-two out-of-fold hit rate at 3 = %s", overall["hit_rate"])
-    train_rows = level2.oof.join(train2.select("user_id", "product_id", "score1"),
-                                 ["user_id", "product_id"]) \
-        .select(F.lit("train").alias("cohort"), "user_id", "product_id", "score1",
-                F.col("score").alias("score2"))
+    train_rows = level2.oof.select(F.lit("train").alias("cohort"), "user_id", "product_id", "score1",
+                                   F.col("score").alias("score2"))
     test_rows = mdl.ensemble_scores(level2.models, test2, "score2") \
         .select(F.lit("test").alias("cohort"), "user_id", "product_id", "score1", "score2")
     return train_rows.unionByName(test_rows)

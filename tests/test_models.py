@@ -52,3 +52,14 @@ def test_submission_has_three_distinct_candidates(fitted):
     for r in recs:
         preds = [r.pred1, r.pred2, r.pred3]
         assert len(set(preds)) == 3 and set(preds) <= cands
+
+
+def test_stacked_scores_cover_training_and_scoring_pairs(spark, fitted):
+    data, _ = fitted
+    rows = model_jobs.stacked_scores(spark, os.path.join(data_root(), "sf0.01")).collect()
+    train = {(r.user_id, r.product_id) for r in data.train_pairs.select("user_id", "product_id").collect()}
+    test = {(r.user_id, r.product_id) for r in data.test_pairs.select("user_id", "product_id").collect()}
+    got_train = [(r.user_id, r.product_id) for r in rows if r.cohort == "train"]
+    got_test = [(r.user_id, r.product_id) for r in rows if r.cohort == "test"]
+    assert sorted(got_train) == sorted(train) and sorted(got_test) == sorted(test)
+    assert all(0.0 <= r.score1 <= 1.0 and 0.0 <= r.score2 <= 1.0 for r in rows)
