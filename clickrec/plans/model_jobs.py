@@ -277,12 +277,12 @@ def _multiclass_fit(spark: SparkSession, data_dir: str):
     data = prepare_model_data(spark, data_dir, MAIN_JOB)
     positives, test_vecs, cands = _multiclass_inputs(data)
     positives = write_and_reload(positives, spark, "multiclass_positives")
-    models, oof = [], []
     users = positives.select("user_id", "labels", "fold", "features").dropDuplicates(["user_id"])
-    for i in range(MAIN_JOB.model.n_folds):
-        m = mdl.fit_multiclass(positives.filter(F.col("fold") != i), len(cands), MAIN_JOB.model)
-        models.append(m)
-        oof.append(mdl.class_probabilities([m], users.filter(F.col("fold") == i)))
+    n_folds = MAIN_JOB.model.n_folds
+    with ThreadPoolExecutor(max_workers=n_folds) as pool:
+        models = list(pool.map(lambda i: mdl.fit_multiclass(
+            positives.filter(F.col("fold") != i), len(cands), MAIN_JOB.model), range(n_folds)))
+    oof = [mdl.class_probabilities([m], users.filter(F.col("fold") == i)) for i, m in enumerate(models)]
     oof_all = oof[0]
     for o in oof[1:]:
         oof_all = oof_all.unionByName(o)
