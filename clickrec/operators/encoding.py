@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ..functions.lookup import bounded_rows
+from ..functions.lookup import bounded_rows, join_lookup
 
 # Separator between family and value inside an indicator token.
 TOKEN_SEP = "\u001f"
@@ -104,7 +104,7 @@ def prune_catalog(catalog: DataFrame, n_train_users: int, min_share: float) -> D
 def kept_features(long: DataFrame, pruning: DataFrame) -> DataFrame:
     """Long features restricted to kept catalog entries (a size-checked broadcast semi join)."""
     kept = pruning.filter("kept").select("family", "value")
-    return (long.join(F.broadcast(kept), ["family", "value"], "left_semi")
+    return (join_lookup(long, kept, ["family", "value"], "left_semi")
             .select("user_id", "family", "value", "x"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import JobConfig
+from ..functions.lookup import join_lookup
 from ..operators import features as feat
 from ..operators.metrics import summarize_rates, user_hit_rates, with_rates
 from ..operators.ranking import global_top_k, personal_top_k, popularity_columns
@@ -193,7 +194,7 @@ def _personal_top(spark: SparkSession, data_dir: str, users_log: DataFrame, user
     ordered, cands = _candidate_global_order(spark, data_dir, train)
     own = (users_log.filter((F.col("date") < F.lit(CONFIG.cutoff)) & F.col("is_click")
                             & F.col("product_id").isNotNull())
-           .join(F.broadcast(cands), "product_id", "left_semi")
+           .transform(lambda df: join_lookup(df, cands, "product_id", "left_semi"))
            .groupBy("userid", "product_id").agg(F.count(F.lit(1)).alias("own_clicks")))
     return personal_top_k(own, users, ordered, dict(ordered), CONFIG.k)
 

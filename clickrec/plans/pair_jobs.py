@@ -27,6 +27,7 @@ from ..operators.pairs import (
     sample_negatives,
     seeded_hash,
 )
+from ..functions.lookup import join_lookup
 from ..operators.ranking import dense_rank_distributed
 from ..session import new_output_path, write_and_reload
 from .common import parsed_log
@@ -195,7 +196,7 @@ def multi_hot_features(spark: SparkSession, data_dir: str, out_path: str | None
     vocab = write_and_reload(vocab, spark, "set_vocabulary", out_path)
     long_train = enc.long_features(train, [], families).withColumn("cohort", F.lit("train"))
     long_test = (enc.long_features(test, [], families)
-                 .join(F.broadcast(vocab), ["family", "value"], "left_semi")
+                 .transform(lambda df: join_lookup(df, vocab, ["family", "value"], "left_semi"))
                  .withColumn("cohort", F.lit("test")))
     return long_train.unionByName(long_test).select(
         "cohort", "user_id", "family", "value", F.col("x").cast("int"))
@@ -209,7 +210,7 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit("net_max").alias("feature"), F.col("net_max").alias("value")))).alias("e")) \
         .select("cohort", "userid", "e.feature", "e.value")
     vocab = long.filter(F.col("cohort") == "train").select("feature", "value").distinct()
-    return (long.join(F.broadcast(vocab), ["feature", "value"], "left_semi")
+    return (join_lookup(long, vocab, ["feature", "value"], "left_semi")
             .select("cohort", "userid", "feature", "value", F.lit(1).alias("x")))
 
 
