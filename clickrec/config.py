@@ -71,7 +71,7 @@ class ModelConfig:
 
 @dataclass(frozen=True)
 class JobConfig:
-    """Constants of one recommendation job; the defaults are the published solution's."""
+    """Constants of one recommendation job, with the defaults the jobs run with."""
 
     cutoff: int = 20200421
     click_event: str = CLICK_EVENT

@@ -26,7 +26,7 @@ from .pair_jobs import ModelData, prepare_model_data
 
 log = logging.getLogger(__name__)
 
-# Model settings of the jobs below: the published solution's learning rate and row sampling,
+# Model settings of the jobs below: the default learning rate and row sampling,
 # with trees sized for Spark's depth-wise learner.
 MODEL = ModelConfig(max_iter=20, max_depth=5)
 MAIN_JOB = replace(MAIN, model=replace(MAIN.model, max_iter=MODEL.max_iter, max_depth=MODEL.max_depth))
