@@ -27,8 +27,8 @@ from .pair_jobs import ModelData, prepare_model_data
 log = logging.getLogger(__name__)
 
 # Model settings of the jobs below: the default learning rate and row sampling,
-# with trees sized for Spark's depth-wise learner.
-MODEL = ModelConfig(max_iter=20, max_depth=5)
+# with shallow trees: thirty trees of depth 3 held out better than twenty of depth 5.
+MODEL = ModelConfig(max_iter=30, max_depth=3)
 MAIN_JOB = replace(MAIN, model=replace(MAIN.model, max_iter=MODEL.max_iter, max_depth=MODEL.max_depth))
 BASELINE_JOB = replace(BASELINE, model=replace(BASELINE.model, max_iter=MODEL.max_iter,
                                                max_depth=MODEL.max_depth))
