@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrec.llm import exact_dedup, mixing, packing, quality, simhash, token_files
+from clickrec.llm import (
+    exact_dedup, licenses, mixing, packing, quality, secret_scan, simhash, substring_dedup, token_files, url_filter)
 from clickrec.llm.text import documents
 from clickrec.session import new_output_path
 
@@ -52,3 +53,33 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix(documents(spark, folder), [F.col("doc_id")])
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p["words"])
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "pieces")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document and the strictest terms among them."""
+    return licenses.license_notices(documents(spark, folder))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, in plain sight and in encoded form."""
+    found = secret_scan.find_secrets(documents(spark, folder))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+# Pages in these parts of the web are always blocked or always allowed.
+URL_RULES = [url_filter.Rule("block", "net"), url_filter.Rule("allow", "example.net", "/en/"),
+             url_filter.Rule("block", "example.com", "/de/"), url_filter.Rule("allow", "org", "/fr/")]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep. A page's outcome is the label with its id: bad if toxic or of low quality."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    outcomes = labels.select(F.col("doc_id").alias("page_id"), F.expr("quality = 0 or toxic = 1").alias("bad"))
+    return url_filter.judge_pages(pages, outcomes, URL_RULES)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what is left."""
+    found = substring_dedup.drop_repeated_passages(documents(spark, folder))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
