@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 WINDOW = 35
 MARK = 5
 # Text that a task counts at once. Windows repeated inside it travel once, however often they occur.
-CHUNK_BYTES = 16 << 20
-SLICE_BYTES = 2 << 20
+CHUNK_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 # Words of the corpus per bucket.
 BUCKET_WORDS = 250_000
 # A minimiser of more than one in so many strings is frequent. Frequent ones are chosen last, so that a
@@ -109,12 +109,13 @@ def _minimisers(hashes: np.ndarray, window: int, frequent: np.ndarray) -> np.nda
     return _smallest(marks, window - MARK + 1)
 
 
-def _breaks(*columns: np.ndarray) -> np.ndarray:
-    """Rows that start a new run: the first column counts on by one in a run, the others stay equal."""
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First rows of runs, and the rows after their ends: in a run the first column counts on, the others stay."""
     new = np.diff(columns[0]) != 1
     for column in columns[1:]:
         new |= column[1:] != column[:-1]
-    return np.flatnonzero(np.r_[True, new]) if len(columns[0]) else np.empty(0, np.int64)
+    edges = np.r_[0, np.flatnonzero(new) + 1, len(columns[0])] if len(columns[0]) else np.empty(1, np.int64)
+    return edges[:-1], edges[1:]
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list[bytes]]]:
@@ -139,7 +140,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         hashes, line, *_ = word_table(lines)
         starts = _windows(hashes, line, window)
         least = _minimisers(hashes, window, np.empty(0, np.uint64))[starts] if len(starts) else np.empty(0, np.uint64)
-        marks, counts = np.unique(least[_breaks(starts, least, line[starts])], return_counts=True)
+        marks, counts = np.unique(least[_runs(starts, least, line[starts])[0]], return_counts=True)
         often = counts * FREQUENT > max(16 * FREQUENT, counts.sum())
         yield pa.record_batch([pa.array([None, *marks[often].astype(np.int64).tolist()], pa.int64()),
                                pa.array([int(counts.sum()), *counts[often].tolist()], pa.int64()),
@@ -165,15 +166,13 @@ def _moved(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray,
         rows = []
         # Places known here: every window that occurs twice or more in the chunk.
         here = starts[repeated]
-        runs = _breaks(here, line[here])
-        for a, b in zip(runs.tolist(), np.r_[runs[1:], len(here)].tolist(), strict=True):
+        for a, b in zip(*(edge.tolist() for edge in _runs(here, line[here])), strict=True):
             k = int(line[here[a]])
             rows.append((k % buckets, ids[k], keys[k], int(here[a] - own[k]), int(here[b - 1] - own[k] + window), None, None))
         # One of each distinct window travels, with its neighbours of the same minimiser.
         going = starts[travels]
         least, known = _minimisers(hashes, window, frequent)[going], repeated[travels]
-        runs = _breaks(going, least, line[going], known)
-        ends = going[np.r_[runs[1:], len(going)] - 1] + window - 1
+        runs, ends = _runs(going, least, line[going], known)
         number = line[going[runs]]
         table = np.zeros(len(runs), RUN)
         table["doc_id"], table["null"] = [i or 0 for i in map(ids.__getitem__, number)], [ids[k] is None for k in number]
@@ -181,9 +180,8 @@ def _moved(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray,
         table["known"] = known[runs]
         bucket = (_mixed(least[runs]) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        cuts = _breaks(np.arange(len(order)), bucket[order])
-        froms, tos = first[going[runs]][order].tolist(), last[ends][order].tolist()
-        for a, b in zip(cuts.tolist(), np.r_[cuts[1:], len(order)].tolist(), strict=True):
+        froms, tos = first[going[runs]][order].tolist(), last[going[ends - 1] + window - 1][order].tolist()
+        for a, b in zip(*(edge.tolist() for edge in _runs(np.arange(len(order)), bucket[order])), strict=True):
             strings = b"\n".join([text[x:y] for x, y in zip(froms[a:b], tos[a:b], strict=True)])
             rows.append((int(bucket[order[a]]), None, None, None, None, pack(strings), pack(table[order[a:b]].tobytes())))
         types = [*[pa.int64()] * 5, pa.binary(), pa.binary()]
@@ -211,12 +209,11 @@ def _met(strings: list[bytes], tables: list[bytes], window: int) -> pa.RecordBat
     repeated = np.zeros(len(starts), bool)
     repeated[order] = np.repeat((sizes > 1) | np.logical_or.reduceat(known[order], heads), sizes)
     here = starts[repeated & ~known]
-    runs = _breaks(here, line[here])
-    ends = here[np.r_[runs[1:], len(here)] - 1] if len(here) else here
+    runs, ends = _runs(here, line[here])
     found = line[here[runs]]
     offset = table["start"][found] - own[found]
     return _places([(None if row["null"] else int(row["doc_id"]), int(row["text_key"]), a, b) for row, a, b in zip(
-        table[found], (here[runs] + offset).tolist(), (ends + offset + window).tolist(), strict=True)])
+        table[found], (here[runs] + offset).tolist(), (here[ends - 1] + offset + window).tolist(), strict=True)])
 
 
 def _counted(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
