@@ -28,7 +28,7 @@ def normalised(text: str = "text") -> Column:
 
 def _cells(digest: Column) -> tuple[Column, Column, Column]:
     """The filter's block that a SHA-256 falls in, and its two bits there."""
-    part = lambda at, length: F.conv(F.substring(digest, at, length), 16, 10).cast("long")
+    part = lambda at, length: F.conv(F.substring(digest, at, length), 16, 10).cast("long")
     return part(1, 8) % BLOCKS, part(9, 8) % BLOCK_BITS, part(17, 8) % BLOCK_BITS
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +62,21 @@ def notice_table(notices=NOTICES) -> list[tuple[str, str, int, list[str]]]:
     return table
 
 
+def telling_words(table: list[tuple[str, str, int, list[str]]], least: float) -> list[str]:
+    """Few words of which every line that matches a notice holds at least one.
+
+    A match shares at least size * least / (2 - least) of a notice's pairs. Words are added, long ones first as
+    they are rare in other texts, until fewer pairs than that are without any of them.
+    """
+    chosen: list[str] = []
+    for _, _, size, pairs in table:
+        free = [pair.split() for pair in pairs if not set(pair.split()) & set(chosen)]
+        while free and len(free) >= size * least / (2 - least):
+            chosen.append(max(sorted({word for pair in free for word in pair}), key=len))
+            free = [pair for pair in free if chosen[-1] not in pair]
+    return chosen
+
+
 def license_notices(docs: DataFrame, notices=NOTICES, least: float = LEAST) -> DataFrame:
     """(doc_id, licenses, terms, best, notices) for every row of ``docs``.
 
@@ -70,7 +88,6 @@ def license_notices(docs: DataFrame, notices=NOTICES, least: float = LEAST) -> D
     table = notice_table(notices)
     known = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(terms).alias("terms"), F.lit(size).alias("size"),
                                F.array(*map(F.lit, pairs)).alias("pairs")) for name, terms, size, pairs in table])
-    longest = max(size for _, _, size, _ in table) * (2 - least) / least
 
     def compared(line: Column, number: Column) -> Column:
         def against(pairs: Column) -> Column:
@@ -81,17 +98,18 @@ def license_notices(docs: DataFrame, notices=NOTICES, least: float = LEAST) -> D
                 (2 * F.size(F.array_intersect(pairs, n["pairs"])) / (size + n["size"])).alias("dice")))
             return F.filter(scored, lambda s: s["dice"] >= least)
 
-        return let(_pairs(F.split(line, " ")), against)
+        return let(let(F.split(line, " "), _pairs), against)
 
     lines = F.transform(F.split(_normalised(filled()), "\n"), lambda line: F.trim(line))
     lined = docs.select("doc_id", lines.alias("lines"))
     units = F.concat(F.transform("lines", lambda line, i: F.struct(line.alias("line"), i.alias("number"))),
                      F.when(F.size("lines") > 1, F.array(F.struct(F.array_join("lines", " ").alias("line"), F.lit(-1).alias("number"))))
                      .otherwise(F.array().cast("array<struct<line:string,number:int>>")))
-    # A cheap count of words first: a line beyond the largest notice's bound matches none.
-    short = F.filter(units, lambda u: F.length(u["line"]) - F.length(F.replace(u["line"], F.lit(" "), F.lit(""))) <= 2 * longest)
+    # Cheap tests first: a line without any telling word matches no notice.
+    telling = telling_words(table, least)
+    short = F.filter(units, lambda u: reduce(or_, [F.contains(u["line"], F.lit(word)) for word in telling]))
     found = lined.select("doc_id", F.flatten(F.transform(short, lambda u: compared(u["line"], u["number"]))).alias("notices"))
-    has = lambda terms: F.exists("notices", lambda n: n["terms"] == terms)
+    has = lambda terms: F.exists("notices", lambda n: n["terms"] == terms)
     strictest = F.when(has("restricted"), "restricted").when(has("copyleft"), "copyleft").when(has("permissive"), "permissive")
     return found.select("doc_id", F.array_sort(F.array_distinct(F.transform("notices", lambda n: n["license"]))).alias("licenses"),
                         F.coalesce(strictest, F.lit("none")).alias("terms"),

@@ -58,13 +58,13 @@ def _repeated_words(hashes: Column) -> Column:
         order = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
         def positions(s: Column) -> Column:
-            same = lambda i, j: F.get(s, i)["h"].eqNullSafe(F.get(s, j)["h"])
+            same = lambda i, j: F.get(s, i)["h"].eqNullSafe(F.get(s, j)["h"])
             numbers = F.sequence(F.lit(0), F.size(s) - 1)
             return F.array_sort(F.transform(F.filter(numbers, lambda i: same(i, i - 1) | same(i, i + 1)),
                                             lambda i: F.get(s, i)["i"]))
 
         start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(-WINDOW).alias("last"))
-        add = lambda state, i: F.struct(
+        add = lambda state, i: F.struct(
             (state["words"] + F.least(F.lit(WINDOW), i - state["last"])).alias("words"), i.alias("last"))
         total = F.aggregate(let(order, positions), start, add, lambda state: state["words"])
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), total).otherwise(F.lit(0).cast("long"))

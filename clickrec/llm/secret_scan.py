@@ -126,7 +126,7 @@ def hidden(text: str) -> set[tuple[int, int, str]]:
         layer, place = work.pop()
         for decode in (_unescaped, _unpacked):
             for inner, outer in decode(layer):
-                whole = lambda a, b, outer=outer, place=place: place(*outer(a, b))
+                whole = lambda a, b, outer=outer, place=place: place(*outer(a, b))
                 key = (inner, whole(0, len(inner)))
                 if key in seen:
                     continue

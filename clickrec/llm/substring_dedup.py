@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrec.session import reliable_checkpoint
+
 WINDOW = 35
 MARK = 5
 # Text that a task counts at once. Windows repeated inside it travel once, however often they occur.
@@ -265,7 +267,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                         F.col("text").cast("binary").alias("text"))
     seen = texts.mapInArrow(lambda b: _frequencies(b, window), "mark long, strings long, words long")
-    counts = seen.groupBy("mark").agg(F.sum("strings").alias("strings"), F.sum("words").alias("words"))
+    counts = reliable_checkpoint(seen.groupBy("mark").agg(F.sum("strings").alias("strings"), F.sum("words").alias("words")))
     total = counts.where("mark is null").first()
     strings, words = (total["strings"], total["words"]) if total else (0, 0)
     often = counts.where(F.col("mark").isNotNull() & (F.col("strings") * 2 * FREQUENT > strings)).select("mark").collect()

@@ -19,30 +19,30 @@ LONGEST = 64
 class Memory:
     """Encodes texts as little-endian unsigned 32-bit ids; the same as one call over each whole text.
 
-    ``separator`` is a special token of the vocabulary. It parts new words that are encoded in one call.
     Special tokens' names that stand in a text are ordinary text.
     """
 
-    def __init__(self, definition: str, separator: str = "<|endoftext|>"):
-        self.plain = Tokenizer.from_str(definition)
-        self.plain.encode_special_tokens = True
-        self.parted = Tokenizer.from_str(definition)
-        self.separator, self.separator_id = separator, self.parted.token_to_id(separator)
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         """The ids from one call of the tokenizer."""
-        return np.array(self.plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        easy = [w for w in words if len(w) <= LONGEST and "<|" not in w]
+        """Ids of new words: those of usual form in one call, told apart by where each id's text starts."""
+        easy = [w for w in words if len(w) <= LONGEST and not w[-1:].isspace() and (w[:1] == " " or not w[:1].isspace())]
         found = {w: self.whole(w) for w in set(words).difference(easy)}
         if easy:
-            joined = self.separator.join(easy) + self.separator
-            ids = np.array(self.parted.encode(joined, add_special_tokens=False).ids, "<u4")
-            ends = (np.flatnonzero(ids == self.separator_id) * 4).tolist()
-            raw = ids.tobytes()
-            new = {w: raw[a:b] for w, a, b in zip(easy, [0, *(e + 4 for e in ends)], ends, strict=False)}
+            encoded = self.tokenizer.encode("\n" + "\n".join(easy), add_special_tokens=False)
+            at = np.fromiter((start for start, _ in encoded.offsets), np.int64, len(encoded.ids))
+            ends = np.cumsum(np.fromiter(map(len, easy), np.int64, len(easy)) + 1)
+            froms = np.searchsorted(at, np.r_[0, ends[:-1]] + 1).tolist()
+            tos = np.searchsorted(at, ends).tolist()
+            raw = np.array(encoded.ids, "<u4").tobytes()
+            new = {w: raw[4 * a:4 * b] for w, a, b in zip(easy, froms, tos, strict=True)}
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
             self.known.update(new)

@@ -74,7 +74,7 @@ def host_reputation(hosts: DataFrame) -> DataFrame:
     bound is the rate that the host's true one exceeds with about 95% certainty.
     """
     labels = F.split("host", r"\.")
-    last = lambda k: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - k + 1), k), ".")
+    last = lambda k: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - k + 1), k), ".")
     long = last(2).isin(*LONG_SUFFIXES)
     counts = hosts.withColumns({"domain": F.when(long, last(3)).otherwise(last(2)), "suffix": F.when(long, last(2)).otherwise(last(1))})
     suffixes = _rates(counts, None, "suffix", None)
