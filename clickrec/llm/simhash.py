@@ -203,6 +203,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies: of each component the row with the smallest doc_id stays."""
+    """``docs`` without the near copies: of each component the row with the smallest doc_id stays.
+
+    Rows that share a doc_id, null included, stand or fall together.
+    """
     kept = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")

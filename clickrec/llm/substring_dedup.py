@@ -84,7 +84,8 @@ def _rolled(values: np.ndarray, width: int) -> np.ndarray:
             part = block[done:done + count]
             total = part.copy() if total is None else total + part * np.uint64(pow(STEP, done, 1 << 64))
             done += size
-        block = block[:len(block) - size] + block[size:] * np.uint64(power)
+        if 2 * size <= width:
+            block = block[:len(block) - size] + block[size:] * np.uint64(power)
         size, power = 2 * size, power * power % (1 << 64)
     return _mixed(total)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 # Tokenizers never join a character to white space after it, and put at most one space before a word.
 # So a text may be cut before each single space that a word follows, and each part encoded by itself.
 UNSAFE = re.compile(r" (?=\s)| $")
-# Words remembered per Python worker; at this number the memory is emptied and starts again.
+# Words remembered per Python worker. At this number the later half is forgotten: common words come early.
 REMEMBERED = 1_000_000
 LONGEST = 64
 
@@ -44,7 +45,7 @@ class Memory:
             raw = np.array(encoded.ids, "<u4").tobytes()
             new = {w: raw[4 * a:4 * b] for w, a, b in zip(easy, froms, tos, strict=True)}
             if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
+                self.known = dict(islice(self.known.items(), REMEMBERED // 2))
             self.known.update(new)
             found |= new
         return found
