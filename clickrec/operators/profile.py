@@ -16,7 +16,7 @@ from ..functions.categories import normalize_net, normalize_os
 from ..functions.city import assign_city_tier, normalize_city
 from ..functions.titles import RuleSpec, title_flags
 from ..sources.event_log import EVENT_LOG_COLUMNS
-from .embeddings import MAX_HOUR_ROWS, sequence_sentences
+from .embeddings import SENTENCE, sequence_sentences
 from .ranking import dense_rank_distributed
 
 
@@ -170,16 +170,15 @@ def history_product_rows(events: DataFrame, cutoff: int) -> DataFrame:
             .filter(F.col("product_id").isNotNull()))
 
 
-def user_click_sequences(events: DataFrame, cutoff: int,
-                         max_hour_rows: int = MAX_HOUR_ROWS) -> DataFrame:
+def user_click_sequences(events: DataFrame, cutoff: int, piece: int = SENTENCE) -> DataFrame:
     """Each user's history products (any event) in event-time order, repeats kept.
 
-    The sorting happens per (user, hour) sentence, so a heavy account's history is sorted in
-    many tasks; the per-user step only concatenates already ordered sentences by their start.
+    The sorting happens per piece of a history, so a heavy account's history is sorted in many
+    tasks; the per-user step only puts the ordered pieces together.
     """
-    sentences = sequence_sentences(history_product_rows(events, cutoff), max_hour_rows)
+    sentences = sequence_sentences(history_product_rows(events, cutoff), piece)
     seq = sentences.groupBy("cohort", "userid").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "products"))).alias("s"))
+        F.array_sort(F.collect_list(F.struct("piece", "products"))).alias("s"))
     products = F.flatten(F.transform("s", lambda x: x["products"]))
     return seq.select("cohort", "userid", products.alias("products"),
                       F.size(products).cast("bigint").alias("n"))

@@ -20,7 +20,7 @@ from .common import clean_log, parsed_log, raw_log, rules
 CONFIG = JobConfig()
 
 
-def write_clean_table(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_clean_table(clean: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store the cleaned log partitioned by cohort, rows sorted by date inside each file so
     that date filters skip whole row groups."""
     (clean.sortWithinPartitions("date").write.mode(mode)
@@ -118,5 +118,5 @@ def log_quality_report(spark: SparkSession, data_dir: str, out_path: str | None
         .unionByName(profile.log_quality_report(raw_log(spark, data_dir, "test").drop("cohort"),
                                                 "test", CONFIG))
     path = out_path or new_output_path(spark, "log_quality_report")
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.coalesce(1).write.parquet(path)
     return spark.read.parquet(path).select("cohort", "check_name", F.col("n").cast("bigint"))

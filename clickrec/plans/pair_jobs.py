@@ -288,5 +288,5 @@ def shuffled_training_export(spark: SparkSession, data_dir: str, out_path: str |
     order = [seeded_hash(CONFIG.seed, "user_id", "product_id"), F.col("user_id"), F.col("product_id")]
     numbered = dense_rank_distributed(pairs, order, "shuffle_pos", start=1)
     path = out_path or new_output_path(spark, "shuffled_training_export")
-    numbered.orderBy("shuffle_pos").write.mode("overwrite").parquet(path)
+    numbered.orderBy("shuffle_pos").write.parquet(path)
     return spark.read.parquet(path).select("user_id", "product_id", "label", "fold", "shuffle_pos")

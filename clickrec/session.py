@@ -51,7 +51,7 @@ def write_and_reload(df: DataFrame, spark: SparkSession, name: str, path: str |
                      partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet and return the table read back, which also cuts its lineage."""
     target = path or new_output_path(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

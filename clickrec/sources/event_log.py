@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +50,7 @@ def read_event_log(spark: SparkSession, paths: str | list[str], fmt: str = "parq
     """Read one cohort of the log with the declared 13-column schema.
 
     ``fmt="parquet"`` reads the columnar export; ``fmt="text"`` reads the raw headerless shards,
-    fields split by ``\\x01``. Either way no schema is inferred, so a bad file fails loudly
+    fields split by ``\\x01`` and missing values written as ``\\N``, which become null. Either way no schema is inferred, so a bad file fails loudly
     instead of silently changing a type.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
@@ -56,12 +59,35 @@ def read_event_log(spark: SparkSession, paths: str | list[str], fmt: str = "parq
     if fmt == "text":
         return (spark.read.schema(EVENT_LOG_SCHEMA)
                 .option("sep", "\x01").option("header", "false").option("quote", "")
-                .option("escape", "").option("ignoreLeadingWhiteSpace", "false")
+                .option("escape", "").option("nullValue", MISSING_TOKEN).option("ignoreLeadingWhiteSpace", "false")
                 .option("ignoreTrailingWhiteSpace", "false").option("mode", "FAILFAST")
                 .csv(paths))
     raise ValueError(f"unknown log format {fmt!r}")
 
 
+def import_raw_export(spark: SparkSession, shards: str, out_path: str) -> DataFrame:
+    """Import delivered text shards as a typed log table, setting damaged lines aside.
+
+    ``shards`` holds one folder ``shard=<name>`` of text files per shard. Fields are split by ``\\x01``
+    and have no quoting or escapes; an empty field or ``\\N`` is null. A line is good if it has all 13
+    fields, a userid of up to 18 digits, a date of 8 digits, and positions that are missing or plain
+    decimals. Writes good lines to ``out_path``/log, which is returned, and all other non-empty lines,
+    unchanged, to ``out_path``/rejected.
+    """
+    lines = (spark.read.schema("line string, shard string").option("lineSep", "\n").text(shards)
+             .filter(F.col("line") != "").withColumn("f", F.split("line", "\x01", -1)))
+    types = {f.name: f.dataType for f in EVENT_LOG_SCHEMA.fields}
+    raw = {name: F.get("f", F.lit(i)) for i, name in enumerate(EVENT_LOG_COLUMNS)}
+    known = {name: F.when(~field.isin("", MISSING_TOKEN), field) for name, field in raw.items()}
+    checks = [F.size("f") == len(raw), raw["userid"].rlike(r"\A[0-9]{1,18}\z"), raw["date"].rlike(r"\A[0-9]{8}\z"),
+              *(known[c].isNull() | known[c].rlike(r"\A-?[0-9]+(\.[0-9]+)?\z") for c in ("lat", "lgt"))]
+    good = F.coalesce(reduce(and_, checks), F.lit(False))
+    (lines.filter(good).select("shard", *(v.cast(types[c]).alias(c) for c, v in known.items()))
+     .write.parquet(f"{out_path}/log"))
+    lines.filter(~good).select("shard", "line").write.parquet(f"{out_path}/rejected")
+    return spark.read.parquet(f"{out_path}/log")
+
+
 def read_cohort(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
     """One cohort's log from a folder of tables, tagged with its cohort name."""
     return (read_event_log(spark, table_path(data_dir, COHORT_TABLES[cohort]))
@@ -106,7 +132,7 @@ def write_recommendations(df: DataFrame, path: str, single_file: bool = False) -
     out = df.select("userid", "pred1", "pred2", "pred3")
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", "true").option("nullValue", "")
+    (out.write.option("header", "true").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
     return path

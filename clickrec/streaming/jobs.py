@@ -41,14 +41,13 @@ def event_stream(spark: SparkSession, data_dir: str, cohort: str = "train",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """One cohort's log as a file stream with the declared schema, tagged with its cohort.
 
-    Every file named ``<table>*.parquet`` in ``data_dir`` is an input shard, so new shards that
-    land in the folder (``train_log-20200502.parquet``) are picked up by the next run.
+    Every file or folder named ``<table>*.parquet`` in ``data_dir`` is read, so new shards that land
+    there (``train_log-20200502.parquet``) are picked up by the next run.
     """
-    reader = (spark.readStream.schema(EVENT_LOG_SCHEMA)
-              .option("pathGlobFilter", f"{COHORT_TABLES[cohort]}*.parquet"))
+    reader = spark.readStream.schema(EVENT_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir).withColumn("cohort", F.lit(cohort))
+    return reader.parquet(f"{data_dir}/{COHORT_TABLES[cohort]}*.parquet").withColumn("cohort", F.lit(cohort))
 
 
 def run_clean_stream(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str) -> None:

@@ -37,14 +37,14 @@ def _product(g: int, i: int) -> str:
 
 
 def _planted_rows(spark):
-    """Made-up sequences: each user browses one group of five products in a random order, and
-    one hot user-hour repeats group 0 far past the sentence cut."""
+    """Made-up sequences: each user browses one group of five products in a random order, a
+    product a day, and one busy account repeats group 0 far past the length of a sentence."""
     rng = np.random.default_rng(7)
     rows = []
     for u in range(400):
         g = u % GROUPS
-        for i in range(30):
-            t = f"2020-04-{1 + i % 20:02d} 10:{i:02d}:00.000"
+        for i in range(30):  # never two products in one hour
+            t = f"2020-04-{1 + i % 20:02d} {10 + i // 20}:{i:02d}:00.000"
             rows.append(("train", u, t, "h320057", _product(g, int(rng.integers(PER_GROUP)))))
     for i in range(3000):
         t = f"2020-04-05 11:{i // 60 % 60:02d}:{i % 60:02d}.{i % 1000:03d}"
@@ -55,9 +55,10 @@ def _planted_rows(spark):
 
 def test_co_occurring_products_lie_closer(spark):
     rows = _planted_rows(spark)
-    sentences = embeddings.sequence_sentences(rows, max_hour_rows=1000)
-    hot = sentences.filter(F.col("userid") == 9999).collect()
-    assert len(hot) > 1 and sum(len(r.products) for r in hot) == 3000
+    sentences = embeddings.sequence_sentences(rows)
+    busy = sentences.filter(F.col("userid") == 9999).orderBy("piece").collect()
+    assert [len(r.products) for r in busy] == [1000, 1000, 1000]
+    assert sentences.filter(F.size("products") == 30).count() == 400
     vectors = {r.product_id: r.vector for r in
                embeddings.fit_product_vectors(sentences, dim=16, num_partitions=1, max_iter=5).collect()}
     within, between = [], []

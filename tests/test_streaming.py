@@ -100,6 +100,12 @@ def test_stream_label_sets_resume_to_label_sets(spark, small, landing):
     assert multiset(stream_jobs.stream_label_sets(spark, small).collect()) == multiset(want.collect())
 
 
+def test_streams_read_a_log_stored_as_a_folder(spark, small, landing):
+    read_cohort(spark, small, "train").drop("cohort").repartition(3).write.parquet(f"{landing}/train_log.parquet")
+    for job in (stream_jobs.stream_clean_event_log, stream_jobs.stream_product_clicks, stream_jobs.stream_label_sets):
+        assert multiset(job(spark, landing).collect()) == multiset(job(spark, small).collect())
+
+
 def test_daily_merge_equals_whole_history_features(spark, small):
     merged = stream_jobs.merge_daily_user_features(spark, small)
     whole = feature_jobs.user_features_train(spark, small).drop("labels")
