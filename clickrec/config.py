@@ -92,7 +92,7 @@ class JobConfig:
     # Pair features: the user's own history clicks on the candidate, their share of the user's
     # clicks, and the candidate's share of all history clicks. They state directly the
     # user-product x candidate interaction that the one-hot features leave to the trees.
-    pair_features: bool = True
+    pair_features: bool = False
     model: ModelConfig = field(default_factory=ModelConfig)
 
     def with_model(self, **kwargs) -> JobConfig:

@@ -22,6 +22,7 @@ from ..operators.metrics import exact_auc, log_loss, summarize_rates, with_rates
 from ..operators.ranking import ranked_lists, ranks_to_columns, top_k_per_user
 from ..session import new_output_path, write_and_reload
 from ..sources.event_log import write_recommendations
+from .feature_jobs import personal_history_hit_rate, popularity_hit_rate
 from .pair_jobs import ModelData, prepare_model_data
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ MODEL = ModelConfig(max_iter=30, max_depth=3)
 MAIN_JOB = replace(MAIN, model=replace(MAIN.model, max_iter=MODEL.max_iter, max_depth=MODEL.max_depth))
 BASELINE_JOB = replace(BASELINE, model=replace(BASELINE.model, max_iter=MODEL.max_iter,
                                                max_depth=MODEL.max_depth))
+OWN_CLICKS_JOB = replace(MAIN_JOB, pair_features=True)
 
 
 class CrossFit:
@@ -78,7 +80,11 @@ def _recommend(spark: SparkSession, data_dir: str, config: JobConfig, name: str,
     overall = rates.filter(F.col("fold").isNull()).first()
     log.warning("%s: out-of-fold hit rate at %d = %s over %s users", name, config.k,
                 overall["hit_rate"], overall["n_users"])
-    recs = submission(fit.test_scores(), config.k)
+    return _written_submission(spark, submission(fit.test_scores(), config.k), name, out_path)
+
+
+def _written_submission(spark: SparkSession, recs: DataFrame, name: str, out_path: str | None) -> DataFrame:
+    """Write the submission file and return it read back."""
     path = out_path or new_output_path(spark, name)
     write_recommendations(recs, path)
     return spark.read.schema(recs.schema).option("header", "true").csv(path) \
@@ -95,14 +101,39 @@ def recommend_baseline(spark: SparkSession, data_dir: str, out_path: str | None
     return _recommend(spark, data_dir, BASELINE_JOB, "recommend_baseline", out_path)
 
 
+def recommend_own_clicks(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """As recommend_main, with the user's own history clicks on the candidate as features."""
+    return _recommend(spark, data_dir, OWN_CLICKS_JOB, "recommend_own_clicks", out_path)
+
+
+def recommend_stacked(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Each test user's three best products by the second-level model's score."""
+    scores = stacked_scores(spark, data_dir).filter(F.col("cohort") == "test")
+    recs = submission(scores.select("user_id", "product_id", F.col("score2").alias("score")), MAIN_JOB.k)
+    return _written_submission(spark, recs, "recommend_stacked", out_path)
+
+
+def model_vs_yardsticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hit rate at 3 of popularity, own history and the click model, on the same labelled users."""
+    popular = popularity_hit_rate(spark, data_dir).first()
+    own = personal_history_hit_rate(spark, data_dir).first()
+    n_users, model = popular["n_labelled_users"], {"hits": 0, "hit_rate": None}
+    if n_users:
+        model = oof_hit_rate(spark, data_dir).filter(F.col("fold").isNull()).first()
+    rates = [row[c] for row in (popular, own, model) for c in ("hits", "hit_rate")]
+    schema = ("n_users bigint, popularity_hits bigint, popularity_hit_rate double, own_history_hits bigint, "
+              "own_history_hit_rate double, model_hits bigint, model_hit_rate double")
+    return spark.createDataFrame([(n_users, *rates)], schema)
+
+
 def oof_cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = CrossFit(prepare_model_data(spark, data_dir, MAIN_JOB))
+    fit = CrossFit(prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False))
     return fit.oof.select("user_id", "product_id", "label", "fold", "score")
 
 
 def click_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one click model on all training pairs and describe it, one row per tree."""
-    data = prepare_model_data(spark, data_dir, MAIN_JOB)
+    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
     model = mdl.fit_click_model(data.train_pairs, MAIN_JOB.model)
     weights = model.treeWeights
     rows = [(i, float(weights[i]), t.depth, t.numNodes) for i, t in enumerate(model.trees)]
@@ -123,13 +154,13 @@ def scores_to_submission(spark: SparkSession, data_dir: str, out_path: str | Non
 
 
 def oof_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = prepare_model_data(spark, data_dir, MAIN_JOB)
+    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
     return hit_rate_by_fold(CrossFit(data).oof, _labelled(data), MAIN_JOB.k)
 
 
 def oof_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC per fold on held-out and on training pairs, and over all held-out scores."""
-    data = prepare_model_data(spark, data_dir, MAIN_JOB)
+    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
     fit = CrossFit(data)
     rows = []
     for i, model in enumerate(fit.models):
@@ -147,7 +178,7 @@ def oof_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most important features of fold 0's model, as shares of total split gain."""
-    data = prepare_model_data(spark, data_dir, MAIN_JOB)
+    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
     model = mdl.fit_click_model(data.train_pairs.filter(F.col("fold") != 0), MAIN_JOB.model)
     rows = mdl.importance_table(model, data.feature_names(), 30)
     schema = "rank int, family string, value string, name string, importance double"
@@ -169,9 +200,10 @@ def stacked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     test2 = write_and_reload(test2, spark, "stacked_test_pairs")
     data2 = replace(data, train_pairs=train2, test_pairs=test2)
     level2 = CrossFit(data2)
-    rates = hit_rate_by_fold(level2.oof, _labelled(data), MAIN_JOB.k)
-    overall = rates.filter(F.col("fold").isNull()).first()
-    log.warning("level-two out-of-fold hit rate at 3 = %s", overall["hit_rate"])
+    for name, fit in (("one", level1), ("two", level2)):
+        rates = hit_rate_by_fold(fit.oof, _labelled(data), MAIN_JOB.k)
+        log.warning("level-%s out-of-fold hit rate at %d = %s", name, MAIN_JOB.k,
+                    rates.filter(F.col("fold").isNull()).first()["hit_rate"])
     train_rows = level2.oof.select(F.lit("train").alias("cohort"), "user_id", "product_id", "score1",
                                    F.col("score").alias("score2"))
     test_rows = mdl.ensemble_scores(level2.models, test2, "score2") \
@@ -221,7 +253,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16
 
     Trials of one phase are independent Spark jobs and run concurrently.
     """
-    data = prepare_model_data(spark, data_dir, MAIN_JOB)
+    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
     labelled = write_and_reload(_labelled(data), spark, "labelled_users")
     rng = random.Random(MAIN_JOB.seed)
 
@@ -258,8 +290,8 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16
 # ---- multiclass variant ----------------------------------------------------------------------
 
 
-def _multiclass_inputs(data: ModelData) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Positive rows with user vectors and class index, and the test user vectors."""
+def _multiclass_inputs(data: ModelData) -> tuple[DataFrame, DataFrame | None, list[str]]:
+    """Positive rows with user vectors and class index, and the test user vectors if there are test users."""
     from .pair_jobs import _families
     fams = _families(data.config)
     cands = data.candidates
@@ -269,12 +301,14 @@ def _multiclass_inputs(data: ModelData) -> tuple[DataFrame, DataFrame, list[str]
     positives = (train_vecs.select("user_id", "labels", "features").join(folds, "user_id")
                  .withColumn("product_id", F.explode("labels"))
                  .withColumn("label", index[F.col("product_id")]))
-    test_vecs = data.space.user_vectors(data.test_users, fams, out_col="features").select("user_id", "features")
+    test_vecs = None
+    if data.test_users is not None:
+        test_vecs = data.space.user_vectors(data.test_users, fams, out_col="features").select("user_id", "features")
     return positives, test_vecs, cands
 
 
-def _multiclass_fit(spark: SparkSession, data_dir: str):
-    data = prepare_model_data(spark, data_dir, MAIN_JOB)
+def _multiclass_fit(spark: SparkSession, data_dir: str, scoring: bool):
+    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring)
     positives, test_vecs, cands = _multiclass_inputs(data)
     positives = write_and_reload(positives, spark, "multiclass_positives")
     users = positives.select("user_id", "labels", "fold", "features").dropDuplicates(["user_id"])
@@ -297,7 +331,7 @@ def _long_probabilities(df: DataFrame, cands: list[str]) -> DataFrame:
 
 def multiclass_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test user's three most probable candidates under the product-as-class model."""
-    models, _, test_vecs, cands = _multiclass_fit(spark, data_dir)
+    models, _, test_vecs, cands = _multiclass_fit(spark, data_dir, scoring=True)
     probs = mdl.class_probabilities(models, test_vecs).drop("features")
     long = _long_probabilities(probs, cands).withColumnRenamed("probability", "score")
     top = top_k_per_user(long, 3)
@@ -307,7 +341,7 @@ def multiclass_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision at 3, micro AUC and log loss of the multiclass model."""
-    _, oof, _, cands = _multiclass_fit(spark, data_dir)
+    _, oof, _, cands = _multiclass_fit(spark, data_dir, scoring=False)
     long = _long_probabilities(oof.drop("features"), cands)
     long = write_and_reload(long.withColumn("truth", F.array_contains("labels", F.col("product_id")).cast("int")),
                             spark, "multiclass_oof")

@@ -57,13 +57,13 @@ class ModelData:
 
     config: JobConfig
     train_users: DataFrame
-    test_users: DataFrame
+    test_users: DataFrame | None
     catalog: DataFrame
     pruning: DataFrame
     space: enc.FeatureSpace
     candidates: list[str]
     train_pairs: DataFrame
-    test_pairs: DataFrame
+    test_pairs: DataFrame | None
 
     def feature_names(self) -> list[tuple[str, str, str]]:
         names = self.space.feature_names()
@@ -147,11 +147,14 @@ def _with_own_clicks(users: DataFrame, spark: SparkSession, data_dir: str, cohor
     return users.join(maps, "user_id", "left")
 
 
-def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = CONFIG) -> ModelData:
-    """Write user tables, fit the feature layout, and write training and scoring pairs."""
+def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = CONFIG,
+                       scoring: bool = True) -> ModelData:
+    """Write user tables, fit the feature layout, and write training and scoring pairs.
+
+    Without ``scoring`` the test log is not read, and the test users and their pairs are None.
+    """
     families = _families(config)
     train_users = train_user_table(spark, data_dir, config)
-    test_users = test_user_table(spark, data_dir, config)
     catalog, pruning = fit_catalog(train_users, config)
     count_cols = count_feature_columns(config, net_os=config.net_os_features)
     space = enc.FeatureSpace.fit(pruning, catalog, count_cols)
@@ -167,6 +170,9 @@ def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = C
         .select("user_id", "product_id", "label", "fold", "features")
     train_pairs = write_and_reload(train_pairs, spark, "training_pairs")
 
+    if not scoring:
+        return ModelData(config, train_users, None, catalog, pruning, space, candidates, train_pairs, None)
+    test_users = test_user_table(spark, data_dir, config)
     scoring_users = _with_own_clicks(space.user_vectors(test_users, families).select("user_id", "user_vec"),
                                      spark, data_dir, "test", candidates, config)
     test_pairs = attach_features(expand_pairs(scoring_users, candidates, labels=None), candidates,
@@ -270,7 +276,7 @@ def user_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pair_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled train users x candidates with label and fold; written with feature vectors."""
-    data = prepare_model_data(spark, data_dir)
+    data = prepare_model_data(spark, data_dir, scoring=False)
     return data.train_pairs.select("user_id", "product_id", "label", "fold")
 
 

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrec.operators.metrics import exact_auc
+from clickrec.operators.model import importance_table
 from clickrec.plans import model_jobs
+from clickrec.plans.feature_jobs import personal_history_hit_rate, popularity_hit_rate
 from clickrec.plans.pair_jobs import prepare_model_data
 
 from .conftest import data_root
@@ -63,3 +65,23 @@ def test_stacked_scores_cover_training_and_scoring_pairs(spark, fitted):
     got_test = [(r.user_id, r.product_id) for r in rows if r.cohort == "test"]
     assert sorted(got_train) == sorted(train) and sorted(got_test) == sorted(test)
     assert all(0.0 <= r.score1 <= 1.0 and 0.0 <= r.score2 <= 1.0 for r in rows)
+
+
+def test_importance_names_only_user_features_and_candidates(fitted):
+    data, fit = fitted
+    rows = importance_table(fit.models[0], data.feature_names())
+    assert rows and {r[1] for r in rows} <= {"count", "tier", "product", "title", "candidate"}
+
+
+def test_model_and_yardsticks_share_their_users_without_a_test_log(spark, tmp_path):
+    source = os.path.join(data_root(), "sf0.001")
+    for name in os.listdir(source):
+        if not name.startswith("test_log"):
+            os.symlink(os.path.join(source, name), tmp_path / name)
+    row = model_jobs.model_vs_yardsticks(spark, str(tmp_path)).first()
+    popular = popularity_hit_rate(spark, source).first()
+    own = personal_history_hit_rate(spark, source).first()
+    assert row["n_users"] == popular["n_labelled_users"] == own["n_labelled_users"]
+    assert (row["popularity_hits"], row["popularity_hit_rate"]) == (popular["hits"], popular["hit_rate"])
+    assert (row["own_history_hits"], row["own_history_hit_rate"]) == (own["hits"], own["hit_rate"])
+    assert 0 <= row["model_hit_rate"] <= 1
