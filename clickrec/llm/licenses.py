@@ -14,6 +14,20 @@ from clickrec.llm.text import filled, let
 # Least Dice coefficient of two sets of word pairs that counts as the same notice.
 LEAST = 0.8
 
+# Kinds of Creative Commons licences: short name, long name, terms.
+COMMONS = (
+    ("BY", "Attribution", "permissive"), ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-ND", "Attribution-NoDerivatives", "restricted"), ("BY-NC", "Attribution-NonCommercial", "restricted"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+)
+# GNU licences: name, title, version, and what their notices call the work.
+GNU = (
+    ("GPL-2.0", "General", "2", "program"), ("GPL-3.0", "General", "3", "program"), ("AGPL-3.0", "Affero General", "3", "program"),
+    ("LGPL-2.0", "Library General", "2", "library"), ("LGPL-2.1", "Lesser General", "2.1", "library"),
+    ("LGPL-3.0", "Lesser General", "3", "library"),
+)
+
 # Licence, whether it allows commercial use and changes under other terms, and the notice.
 NOTICES = (
     ("MIT", "permissive", "Released under the MIT License."),
@@ -29,14 +43,22 @@ NOTICES = (
     ("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
      "except in compliance with the License."),
-    ("GPL-3.0", "copyleft", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "copyleft", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-     "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-     "option) any later version."),
-    ("CC-BY-4.0", "permissive", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "copyleft", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "restricted", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "permissive", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("MPL-2.0", "copyleft", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("MPL-2.0", "copyleft", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *((name, "copyleft", f"This work is licensed under the GNU {title} Public License, version {version}.")
+      for name, title, version, _ in GNU),
+    *((name, "copyleft", f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {title} "
+       f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+       "any later version.") for name, title, version, work in GNU),
+    *((f"CC-{kind}-{version}", terms, f"Licensed under CC {kind} {version}.")
+      for kind, _, terms in COMMONS for version in ("2.0", "2.5", "3.0", "4.0")),
+    *((f"CC-{kind}-{version}", terms, f"This work is licensed under a Creative Commons {title} {version} {scope} License.")
+      for kind, title, terms in COMMONS
+      for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))),
+    ("CC0-1.0", "permissive", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "permissive", "This work is dedicated to the public domain under CC0 1.0 Universal."),
+    ("CC0-1.0", "permissive", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+     "rights to this work."),
     ("proprietary", "restricted", "All rights reserved."),
 )
 
