@@ -27,6 +27,8 @@ PATTERNS = (
 )
 ESCAPES = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 PACKED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# ASCII text in UTF-16, of either byte order.
+WIDE = re.compile(rb"(?:[\x01-\x7f]\0){5}")
 # Largest size of one decompressed layer; a compressed stretch that holds more is left undecoded.
 LARGEST = 64 << 20
 
@@ -89,8 +91,20 @@ def _inflated(data: bytes) -> bytes | None:
     return out if unpack.eof else None
 
 
+def _readings(data: bytes) -> Iterator[tuple[str, bool]]:
+    """Texts that the bytes may stand for, and whether each byte is one character.
+
+    Secrets and encodings are ASCII, so reading Latin-1 finds them in UTF-8 and most other encodings too.
+    """
+    yield data.decode("latin-1"), True
+    if WIDE.search(data):
+        for start in (0, 1):
+            for name in ("utf-16-le", "utf-16-be"):
+                yield data[start:].decode(name, "replace"), False
+
+
 def _unpacked(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
-    """Each base64 stretch that holds text, compressed or not."""
+    """What each base64 stretch holds, compressed or not."""
     for m in PACKED.finditer(text):
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) % 4 == 1:
@@ -100,17 +114,12 @@ def _unpacked(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
         except binascii.Error:
             continue
         inflated = _inflated(data) if data[:1] in (b"\x1f", b"\x78") else None
-        try:
-            layer = (data if inflated is None else inflated).decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if not all(c.isprintable() or c in "\t\n\r" for c in layer):
-            continue
         start, stop = m.span()
-        if inflated is None and layer.isascii():  # three bytes stand in four characters
-            yield layer, lambda a, b, start=start, stop=stop: (start + a // 3 * 4, min(stop, start + -(-b // 3) * 4))
-        else:
-            yield layer, lambda a, b, start=start, stop=stop: (start, stop)
+        for layer, single in _readings(data if inflated is None else inflated):
+            if inflated is None and single:  # three bytes stand in four characters
+                yield layer, lambda a, b, start=start, stop=stop: (start + a // 3 * 4, min(stop, start + -(-b // 3) * 4))
+            else:
+                yield layer, lambda a, b, start=start, stop=stop: (start, stop)
 
 
 def hidden(text: str) -> set[tuple[int, int, str]]:
