@@ -8,11 +8,11 @@ reported at the place in the original text that it came from.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +26,11 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 ESCAPES = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-PACKED = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64, also wrapped into lines; what common tools write has 64 or 76 characters a line.
+PACKED = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+BREAK = re.compile(r"\r?\n")
+# How gzip and zlib data starts in base64.
+COMPRESSED = re.compile(r"(?=H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r])")
 # ASCII text in UTF-16, of either byte order.
 WIDE = re.compile(rb"(?:[\x01-\x7f]\0){5}")
 # Largest size of one decompressed layer; a compressed stretch that holds more is left undecoded.
@@ -103,23 +107,40 @@ def _readings(data: bytes) -> Iterator[tuple[str, bool]]:
                 yield data[start:].decode(name, "replace"), False
 
 
+def _decoded(run: str) -> bytes:
+    """The bytes of base64 characters; a last one that is too little for a byte is left out."""
+    run = run[:-1] if len(run) % 4 == 1 else run
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
 def _unpacked(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
-    """What each base64 stretch holds, compressed or not."""
+    """What each base64 stretch holds, compressed or not.
+
+    A path or a name may stand right before the encoded part, so decoding starts at each of the first four
+    characters, which covers every later start, and for compressed data wherever such data can start.
+    """
     for m in PACKED.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        inflated = _inflated(data) if data[:1] in (b"\x1f", b"\x78") else None
-        start, stop = m.span()
-        for layer, single in _readings(data if inflated is None else inflated):
-            if inflated is None and single:  # three bytes stand in four characters
-                yield layer, lambda a, b, start=start, stop=stop: (start + a // 3 * 4, min(stop, start + -(-b // 3) * 4))
-            else:
-                yield layer, lambda a, b, start=start, stop=stop: (start, stop)
+        lines = BREAK.split(m[0])
+        firsts = list(accumulate(map(len, lines[:-1]), initial=0))  # where each line starts in the joined run
+        places = [m.start(), *(end.end() for end in BREAK.finditer(text, *m.span()))]  # and in the text
+        whole = "".join(lines)
+        run = whole.rstrip("=").replace("-", "+").replace("_", "/")
+
+        def place(a: int, b: int, firsts=firsts, places=places, size=len(whole)) -> Span:
+            b = min(b, size)
+            first, last = bisect_right(firsts, min(a, size - 1)) - 1, bisect_left(firsts, b) - 1
+            return places[first] + a - firsts[first], places[max(last, 0)] + b - firsts[max(last, 0)]
+
+        for start in range(4):
+            for layer, single in _readings(_decoded(run[start:])):
+                if single:  # three bytes stand in four characters
+                    yield layer, lambda a, b, start=start, place=place: place(start + a // 3 * 4, start + -(-b // 3) * 4)
+                else:
+                    yield layer, lambda a, b, start=start, place=place, size=len(whole): place(start, size)
+        for start in (c.start() for c in COMPRESSED.finditer(run)):
+            inflated = _inflated(_decoded(run[start:]))
+            for layer, _ in _readings(inflated) if inflated else ():
+                yield layer, lambda a, b, start=start, place=place, size=len(whole): place(start, size)
 
 
 def hidden(text: str) -> set[tuple[int, int, str]]:
