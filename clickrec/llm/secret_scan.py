@@ -33,8 +33,10 @@ BREAK = re.compile(r"\r?\n")
 COMPRESSED = re.compile(r"(?=H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r])")
 # ASCII text in UTF-16, of either byte order.
 WIDE = re.compile(rb"(?:[\x01-\x7f]\0){5}")
-# Largest size of one decompressed layer; a compressed stretch that holds more is left undecoded.
-LARGEST = 64 << 20
+# Decompressed content is scanned in pieces of about this many bytes, each starting with the end of the one before.
+PIECE, OVERLAP = 64 << 20, 4 << 20
+# Base64 characters decoded at a time for decompression; a multiple of four.
+STEP = 1 << 16
 
 Span = tuple[int, int]
 
@@ -85,14 +87,33 @@ def _unescaped(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
     yield "".join(parts), lambda a, b: (back(a, False), back(b, True))
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """The content of gzip or zlib data; None if it is neither, or too large."""
-    try:
-        unpack = zlib.decompressobj(47)
-        out = unpack.decompress(data, LARGEST)
-    except zlib.error:
-        return None
-    return out if unpack.eof else None
+def _inflated(run: str, start: int) -> Iterator[bytes]:
+    """The content of the gzip or zlib data that starts there in a base64 run, in overlapping pieces.
+
+    Members in a row are read on from one to the next. Data that breaks off gives what it holds up to there.
+    """
+    unpack, held, fresh = zlib.decompressobj(47), bytearray(), False
+    for at in range(start, len(run), STEP):
+        data = _decoded(run[at:at + STEP])
+        while data:
+            try:
+                out = unpack.decompress(data, PIECE)
+            except zlib.error:
+                if fresh:
+                    yield bytes(held)
+                return
+            held += out
+            fresh = fresh or bool(out)
+            if len(held) >= PIECE:
+                yield bytes(held)
+                del held[:-OVERLAP]
+                fresh = False
+            data = unpack.unconsumed_tail
+            if unpack.eof:
+                data, unpack = unpack.unused_data.lstrip(b"\0"), zlib.decompressobj(47)
+    held += (out := unpack.flush())
+    if fresh or out:
+        yield bytes(held)
 
 
 def _readings(data: bytes) -> Iterator[tuple[str, bool]]:
@@ -138,9 +159,9 @@ def _unpacked(text: str) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
                 else:
                     yield layer, lambda a, b, start=start, place=place, size=len(whole): place(start, size)
         for start in (c.start() for c in COMPRESSED.finditer(run)):
-            inflated = _inflated(_decoded(run[start:]))
-            for layer, _ in _readings(inflated) if inflated else ():
-                yield layer, lambda a, b, start=start, place=place, size=len(whole): place(start, size)
+            for piece in _inflated(run, start):
+                for layer, _ in _readings(piece):
+                    yield layer, lambda a, b, start=start, place=place, size=len(whole): place(start, size)
 
 
 def hidden(text: str) -> set[tuple[int, int, str]]:
@@ -150,19 +171,25 @@ def hidden(text: str) -> set[tuple[int, int, str]]:
     themselves come to an end.
     """
     found: set[tuple[int, int, str]] = set()
-    work: list[tuple[str, Callable[[int, int], Span]]] = [(text, lambda a, b: (a, b))]
-    seen = {(text, (0, len(text)))}
-    while work:
-        layer, place = work.pop()
+
+    def layers(text: str, place: Callable[[int, int], Span]) -> Iterator[tuple[str, Callable[[int, int], Span]]]:
         for decode in (_unescaped, _unpacked):
-            for inner, outer in decode(layer):
-                whole = lambda a, b, outer=outer, place=place: place(*outer(a, b))
-                key = (inner, whole(0, len(inner)))
-                if key in seen:
-                    continue
-                seen.add(key)
-                found.update((*whole(a, b), kind) for a, b, kind in scan(inner))
-                work.append((inner, whole))
+            for inner, outer in decode(text):
+                yield inner, lambda a, b, outer=outer: place(*outer(a, b))
+
+    # Inner layers come first and texts are remembered by their hashes, so few layers are held at once.
+    work = [layers(text, lambda a, b: (a, b))]
+    seen = {(hash(text), len(text), (0, len(text)))}
+    while work:
+        inner, place = next(work[-1], (None, None))
+        if inner is None:
+            work.pop()
+            continue
+        key = (hash(inner), len(inner), place(0, len(inner)))
+        if key not in seen:
+            seen.add(key)
+            found.update((*place(a, b), kind) for a, b, kind in scan(inner))
+            work.append(layers(inner, place))
     return found
 
 
