@@ -218,8 +218,8 @@ SEARCH_SPACE = {
     "row_sample": (0.7, 1.0), "resample_every": (1, 10), "col_sample": (0.7, 1.0),
 }
 INTEGER_PARAMS = {"max_depth", "resample_every"}
-# Trees per trial: enough to rank parameter settings, few enough for 32 cross-fits.
-TRIAL_TREES = 5
+# Trees per trial: as many as the main job fits, since the best learning rate depends on their number.
+TRIAL_TREES = MAIN_JOB.model.max_iter
 
 
 def _draw(rng: random.Random, around: dict | None = None, radius: float = 1.0) -> dict:

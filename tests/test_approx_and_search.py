@@ -48,5 +48,6 @@ def test_search_draws_stay_in_the_space():
             assert lo <= d[name] <= hi
         params = model_jobs.trial_model(ModelConfig(), d)
         assert params.max_iter == model_jobs.TRIAL_TREES and 0 < params.subsampling_rate <= 1
+        assert params.max_iter == model_jobs.MAIN_JOB.model.max_iter
     again = random.Random(42)
     assert model_jobs._draw(again) == first
