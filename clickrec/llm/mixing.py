@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrec.llm.text import SPACE_RUN, filled, word_count
+from clickrec.llm.text import filled, word_count
 from clickrec.session import reliable_checkpoint
 
 # Weights given to the sources in code point order, over and over.
@@ -148,13 +148,11 @@ def mix(docs: DataFrame, payload: list[Column], blocks: int = BLOCKS, levels: in
 def mixed_documents(docs: DataFrame, blocks: int = BLOCKS, levels: int = LEVELS) -> DataFrame:
     """The mix itself, in the columns of ``docs``: documents taken twice come twice, others not at all.
 
-    Rows are laid out by shard, shuffled within each. A document that is taken in part keeps that many words
-    from its start, joined by single spaces.
+    Rows are laid out by shard, shuffled within each. Texts stay whole: the document that fills a source's
+    target comes whole or not at all, whichever is nearer to the target.
     """
     mixed = mix(docs, [F.struct("*").alias("__row")], blocks, levels)
-    each = mixed.select("__row", "size", F.explode("pieces").alias("__piece"))
+    each = mixed.select("__row", "size", F.explode("pieces").alias("__piece")).where("2 * __piece.words >= size")
     order = F.xxhash64(F.lit(SEED), F.col("__piece"), F.col("__row.doc_id"), F.col("__row.text"))
     laid = each.repartitionByRange("__piece.shard", order).sortWithinPartitions("__piece.shard", order)
-    words = F.slice(F.split(F.ltrim(F.regexp_replace(filled("__row.text"), SPACE_RUN, " ")), " "), 1, F.col("__piece.words").cast("int"))
-    part = F.when(F.col("__piece.words") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("__row.text"))
-    return laid.select(*[part.alias(c) if c == "text" else F.col("__row")[c].alias(c) for c in docs.columns])
+    return laid.select(*[F.col("__row")[c].alias(c) for c in docs.columns])
