@@ -51,7 +51,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
     for batch in batches:
         texts = batch.column("text").cast(pa.binary())
         found = np.fromiter((fingerprint(t.as_py() or b"", words) for t in texts), np.uint64, batch.num_rows)
-        yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "simhash"])
+        others = [name for name in batch.schema.names if name != "text"]
+        yield pa.record_batch([*map(batch.column, others), pa.array(found.view(np.int64))], [*others, "simhash"])
 
 
 def _bits(numbers: np.ndarray) -> np.ndarray:
@@ -180,6 +181,21 @@ def _buckets(prints: DataFrame, radius: int) -> DataFrame:
                 F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).alias("bucket")))
 
 
+def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
+    """The long columns of ``docs`` besides text, simhash, root (one per component) and component_id."""
+    others = [c for c in docs.columns if c != "text"]
+    slim = docs.mapInArrow(lambda batches: _fingerprints(batches, words), ", ".join(f"{c} long" for c in [*others, "simhash"]))
+    slim = reliable_checkpoint(slim.repartition("doc_id", "simhash"))
+    prints = slim.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
+    bucketed = _buckets(prints, radius).repartition("bucket").sortWithinPartitions("bucket")
+    links = bucketed.mapInArrow(lambda batches: _links(batches, radius), "a long, b long")
+    rooted = (prints.join(connected_components(links).withColumnRenamed("node", "simhash"), "simhash", "left")
+              .withColumn("root", F.coalesce("root", "simhash")))
+    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    classes = rooted.select("simhash", "root").join(first, "root").select("simhash", "root", "component_id")
+    return join_hot(slim, classes, "simhash")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """(doc_id, simhash, component_id) for every row of ``docs``.
 
@@ -189,23 +205,23 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
     component has no other. Other columns are not read. Only distinct fingerprints are compared, so
     copies cost nothing further.
     """
-    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _fingerprints(batches, words), "doc_id long, simhash long")
-    slim = reliable_checkpoint(slim.repartition("doc_id", "simhash"))
-    prints = slim.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
-    bucketed = _buckets(prints, radius).repartition("bucket").sortWithinPartitions("bucket")
-    links = bucketed.mapInArrow(lambda batches: _links(batches, radius), "a long, b long")
-    rooted = (prints.join(connected_components(links).withColumnRenamed("node", "simhash"), "simhash", "left")
-              .withColumn("root", F.coalesce("root", "simhash")))
-    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = rooted.select("simhash", "root").join(first, "root").select("simhash", "component_id")
-    return join_hot(slim, classes, "simhash").select("doc_id", "simhash", "component_id")
+    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _grouped(slim, words, radius).select("doc_id", "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near copies: of each component the row with the smallest doc_id stays.
+    """``docs`` with one row per component of near copies: the one with the smallest doc_id, nulls last.
 
-    Rows that share a doc_id, null included, stand or fall together.
+    Rows are told apart by doc_id and text; of rows that share both, any one stays.
     """
-    kept = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    key = F.xxhash64("doc_id", "text")
+    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", key.alias("key"))
+    alike = _grouped(slim, SHINGLE_WORDS, MAX_BITS).groupBy("root", "doc_id", "key").count()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "count"))
+    kept = reliable_checkpoint(alike.groupBy("root").agg(first.alias("first")).select("first.key", "first.count"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    single = keyed.join(kept.where("count = 1"), "key", "left_semi").select("row.*")
+    repeated = kept.where("count > 1")
+    if repeated.isEmpty():
+        return single
+    return single.union(keyed.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row.*"))
