@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrec.llm import (
-    exact_dedup, licenses, mixing, packing, quality, secret_scan, simhash, substring_dedup, token_files, url_filter)
+    exact_dedup, licenses, mixing, packing, quality, secret_scan, simhash, substring_dedup, token_counts, token_files,
+    url_filter)
 from clickrec.llm.text import documents
 from clickrec.session import new_output_path
 
@@ -83,3 +84,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a digest of what is left."""
     found = substring_dedup.drop_repeated_passages(documents(spark, folder))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+# Tokens that a model of the usual context length reads at a time.
+CONTEXT = 4096
+
+
+def token_sizes(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it is longer than a model's context."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(documents(spark, folder), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
