@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
+import struct
 from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # Tokenizers never join a character to white space after it, and put at most one space before a word.
@@ -63,13 +66,62 @@ class Memory:
         return b"".join(ids)
 
 
+# How byte-level models split texts into words.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary with each piece as bytes.
+
+    Its file writes printable bytes as their Latin-1 character, and the others, in order, as the characters
+    from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    return {bytes(map(byte.__getitem__, piece)): rank for piece, rank in vocabulary.items()}
+
+
+class ByteMemory(Memory):
+    """The same for byte-level models whose ids follow the order of merges; several times faster with new words."""
+
+    def __init__(self, definition: str):
+        content = json.loads(definition)
+        special = {token["content"] for token in content["added_tokens"]}
+        pieces = {piece: rank for piece, rank in content["model"]["vocab"].items() if piece not in special}
+        self.encode = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=byte_ranks(pieces),
+                                        special_tokens={}).encode_ordinary
+        self.known = {}
+
+    @classmethod
+    def fits(cls, definition: str) -> bool:
+        """Whether the model splits texts at bytes and words as usual, and its ids follow the order of merges."""
+        content = json.loads(definition)
+        words, model = content["pre_tokenizer"] or {}, content["model"]
+        if words.get("type") != "ByteLevel" or not words.get("use_regex", True) or words.get("add_prefix_space"):
+            return False
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model.get("merges", ())]
+        return content["normalizer"] is None and merged == sorted(merged)
+
+    def whole(self, text: str) -> bytes:
+        ids = self.encode(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        found = {w: self.whole(w) for w in words}
+        if len(self.known) + len(found) > REMEMBERED:
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST)
+        return found
+
+
 _memories: dict[str, Memory] = {}
 
 
 def memory(definition: str) -> Memory:
     """The worker's memory for this tokenizer, kept between tasks."""
     if definition not in _memories:
-        _memories[definition] = Memory(definition)
+        _memories[definition] = (ByteMemory if ByteMemory.fits(definition) else Memory)(definition)
     return _memories[definition]
 
 
