@@ -54,19 +54,26 @@ class ModelConfig:
 
     n_folds: int = 5
     seed: int = 42
-    max_iter: int = 20
-    max_depth: int = 5
+    # Number and size of the trees.
+    max_iter: int = 30
+    max_depth: int = 3
+    max_leaves: int = 8
     step_size: float = 0.199
+    # Share of the pairs that a tree sees, drawn anew every so many trees, and share of its questions.
     subsampling_rate: float = 0.837
-    feature_subset: str = "all"
-    min_instances_per_node: int = 1
-    min_info_gain: float = 0.0
-    max_bins: int = 32
-    # Share of a fold's training users held back to stop boosting early; 0 turns it off.
+    resample_every: int = 1
+    column_rate: float = 1.0
+    # Penalties on a leaf's value: l1 on its size, l2 on its square.
+    l1: float = 0.0
+    l2: float = 1.0
+    # Least gain of a split, and least curvature of the loss (about the number of unsure pairs) on either side.
+    min_gain: float = 1e-6
+    min_curvature: float = 0.1
+    # Boosting stops when the loss on this share of the training users hasn't fallen for ``patience`` trees.
     early_stop_share: float = 0.15
-    validation_tol: float = 0.001
-    # Extra level that adds the first-level score as a feature.
-    stack: bool = False
+    patience: int = 5
+    # Bins per feature of the multiclass forest.
+    max_bins: int = 32
 
 
 @dataclass(frozen=True)
@@ -81,6 +88,7 @@ class JobConfig:
     k: int = 3
     # A feature is kept when more than this share of train users have it non-zero.
     min_feature_share: float = 0.001
+    # Share of each user's negative pairs that the click models train on; all pairs are scored.
     negative_ratio: float = 1.0
     seed: int = 42
     # Indicator families built from per-user value sets.
@@ -99,7 +107,7 @@ class JobConfig:
         return replace(self, model=replace(self.model, **kwargs))
 
 
-MAIN = JobConfig(model=ModelConfig(stack=True))
+MAIN = JobConfig()
 BASELINE = JobConfig(
     set_families=("tier", "product", "title", "net", "os"),
     candidate_encoding="ordinal",

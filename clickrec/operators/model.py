@@ -1,112 +1,13 @@
-"""Click models: boosted-tree fits, user-grouped cross-fitting, fold ensembles and stacking.
-
-Training is MLlib's distributed gradient-boosted trees. Folds are assigned per user, so no user's
-pairs are split between training and scoring. Early stopping watches users held back from the
-training folds, never the fold being scored. Scoring a table with several fold models is a chain
-of narrow transforms: no shuffle, one pass.
-"""
+"""The multiclass variant: the product is the class, and a random forest gives each one a probability."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ModelConfig
-from .pairs import seeded_hash
-
-
-def click_classifier(params: ModelConfig, with_validation: bool) -> GBTClassifier:
-    """A boosted-tree binary classifier configured from ``params``."""
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="label", lossType="logistic", seed=params.seed,
-        maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
-        subsamplingRate=params.subsampling_rate, featureSubsetStrategy=params.feature_subset,
-        minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
-        maxBins=params.max_bins, validationTol=params.validation_tol)
-    if with_validation:
-        gbt = gbt.setValidationIndicatorCol("is_validation")
-    return gbt
-
-
-def mark_validation_users(pairs: DataFrame, share: float, seed: int, key: str = "user_id") -> DataFrame:
-    """Flag a seeded share of users (all their pairs) as the early-stopping set."""
-    bucket = F.pmod(seeded_hash(seed + 1, key), F.lit(10_000))
-    return pairs.withColumn("is_validation", bucket < F.lit(int(share * 10_000)))
-
-
-def fit_click_model(train: DataFrame, params: ModelConfig) -> GBTClassificationModel:
-    """Fit one click model; with ``early_stop_share`` > 0, boosting stops on held-back users."""
-    use_val = params.early_stop_share > 0
-    data = mark_validation_users(train, params.early_stop_share, params.seed) if use_val else train
-    if use_val and data.filter("is_validation").limit(1).count() == 0:
-        use_val = False
-    cols = ["features", "label"] + (["is_validation"] if use_val else [])
-    data = data.select(*[F.col(c).cast("double") if c == "label" else F.col(c) for c in cols])
-    return click_classifier(params, use_val).fit(data)
-
-
-def positive_probability(model, df: DataFrame, out_col: str) -> DataFrame:
-    """Add ``out_col``: the model's probability of label 1, keeping the other columns."""
-    tag = out_col
-    scored = (model.copy().setProbabilityCol(f"__p_{tag}").setRawPredictionCol(f"__r_{tag}")
-              .setPredictionCol(f"__y_{tag}").transform(df))
-    return (scored.withColumn(out_col, vector_to_array(F.col(f"__p_{tag}")).getItem(1))
-            .drop(f"__p_{tag}", f"__r_{tag}", f"__y_{tag}"))
-
-
-def cross_fit(pairs: DataFrame, params: ModelConfig) -> tuple[DataFrame, list]:
-    """Out-of-fold scores for every pair and the fold models.
-
-    ``pairs`` has user_id, product_id, label, fold and features. Fold ``i``'s model is trained on
-    the other folds only and scores fold ``i``. The fold models are fitted concurrently: each fit
-    is a sequence of small Spark jobs, so running them side by side keeps the executors busy.
-    """
-    with ThreadPoolExecutor(max_workers=params.n_folds) as pool:
-        models = list(pool.map(
-            lambda i: fit_click_model(pairs.filter(F.col("fold") != i), params), range(params.n_folds)))
-    scored = [positive_probability(m, pairs.filter(F.col("fold") == i), "score")
-              for i, m in enumerate(models)]
-    oof = scored[0]
-    for s in scored[1:]:
-        oof = oof.unionByName(s)
-    return oof.drop("features"), models
-
-
-def ensemble_scores(models: list, pairs: DataFrame, out_col: str = "score") -> DataFrame:
-    """Mean positive probability of all ``models`` on every pair, in one pass."""
-    scored = pairs
-    for i, m in enumerate(models):
-        scored = positive_probability(m, scored, f"__s{i}")
-    mean = sum((F.col(f"__s{i}") for i in range(1, len(models))), F.col("__s0")) / F.lit(len(models))
-    return scored.withColumn(out_col, mean).drop(*[f"__s{i}" for i in range(len(models))])
-
-
-def add_score_feature(pairs: DataFrame, score_col: str) -> DataFrame:
-    """Append a first-level score to the feature vector, for a second-level model."""
-    return VectorAssembler(inputCols=["features", score_col], outputCol="__f2").transform(pairs) \
-        .drop("features").withColumnRenamed("__f2", "features")
-
-
-def importance_table(model, names: list[tuple[str, str, str]], top: int = 30) -> list[tuple]:
-    """(rank, family, value, name, importance) of the ``top`` most important features.
-
-    Importances are shares of total split gain (they sum to 1); features with zero gain are
-    left out; ties go to the name.
-    """
-    imp = model.featureImportances.toArray()
-    rows = [(names[i][0], names[i][1], names[i][2], float(v)) for i, v in enumerate(imp) if v > 0]
-    rows.sort(key=lambda r: (-r[3], r[2]))
-    return [(rank + 1, *r) for rank, r in enumerate(rows[:top])]
 
 
 def with_class_metadata(df: DataFrame, label_col: str, n_classes: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """Model jobs: cross-fitted click models, their scores and metrics, and the full recommenders.
 
-Each job runs the shared preparation (user tables, feature layout, pair tables), then trains one
-boosted-tree model per user-grouped fold. Scores and recommendations are written to the shared
-output folder; the submission file has the header ``userid,pred1,pred2,pred3``.
+One boosted-tree model is trained per user-grouped fold, on user tables that are written once. Scores and
+recommendations are written to the shared output folder; the submission file has the header
+``userid,pred1,pred2,pred3``.
 """
 
 from __future__ import annotations
@@ -10,77 +10,114 @@ from __future__ import annotations
 import logging
 import random
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import BASELINE, MAIN, JobConfig, ModelConfig
 from ..operators import model as mdl
+from ..operators.boosting import Plan, train
 from ..operators.metrics import exact_auc, log_loss, summarize_rates, with_rates
-from ..operators.ranking import ranked_lists, ranks_to_columns, top_k_per_user
+from ..operators.pairs import own_click_maps
+from ..operators.ranking import ranked_lists, top_k_per_user
 from ..session import new_output_path, write_and_reload
 from ..sources.event_log import write_recommendations
+from .click_models import (
+    ClickModels, Layout, by_pair, cross_fit, cross_fit_many, fit_layout, spread_cuts, top_products, with_samples)
 from .feature_jobs import personal_history_hit_rate, popularity_hit_rate
-from .pair_jobs import ModelData, prepare_model_data
+from .pair_jobs import ModelData, history_clicks, prepare_model_data, test_user_table, train_user_table
 
 log = logging.getLogger(__name__)
 
-# Model settings of the jobs below: the default learning rate and row sampling,
-# with shallow trees: thirty trees of depth 3 held out better than twenty of depth 5.
-MODEL = ModelConfig(max_iter=30, max_depth=3)
-MAIN_JOB = replace(MAIN, model=replace(MAIN.model, max_iter=MODEL.max_iter, max_depth=MODEL.max_depth))
-BASELINE_JOB = replace(BASELINE, model=replace(BASELINE.model, max_iter=MODEL.max_iter,
-                                               max_depth=MODEL.max_depth))
-OWN_CLICKS_JOB = replace(MAIN_JOB, pair_features=True)
+MAIN_JOB = MAIN
+BASELINE_JOB = BASELINE
+OWN_CLICKS_JOB = replace(MAIN, pair_features=True)
+# A user's own clicks on a candidate, their share of the user's clicks, and the candidate's share of all clicks.
+OWN_CLICKS = ["own_clicks", "own_share", "candidate_share"]
 
 
-class CrossFit:
-    """A cross-fitted model on prepared data: out-of-fold scores and the fold models."""
+# ---- shared steps ----------------------------------------------------------------------------
 
-    def __init__(self, data: ModelData, params: ModelConfig | None = None):
-        self.data = data
-        self.params = params or data.config.model
-        oof, self.models = mdl.cross_fit(data.train_pairs, self.params)
-        self.oof = write_and_reload(oof, data.train_pairs.sparkSession, "oof_scores")
 
-    def test_scores(self) -> DataFrame:
-        scored = mdl.ensemble_scores(self.models, self.data.test_pairs)
-        return write_and_reload(scored.select("user_id", "product_id", "score"),
-                                self.data.test_pairs.sparkSession, "test_scores")
+@dataclass
+class TrainingData:
+    """Labelled train users in the columns that training reads, with the layout fitted on all train users."""
 
+    config: JobConfig
+    layout: Layout
+    # Labelled users with their features, and the same users as rows for training.
+    labelled: DataFrame
+    rows: DataFrame
 
-def _labelled(data: ModelData) -> DataFrame:
-    """(user_id, labels, fold) of labelled train users."""
-    folds = data.train_pairs.select("user_id", "fold").distinct()
-    return data.train_users.filter(F.size("labels") > 0).select("user_id", "labels").join(folds, "user_id")
+
+def with_own_clicks(users: DataFrame, clicks: DataFrame, train_clicks: DataFrame, candidates: list[str]) -> DataFrame:
+    """``users`` with the arrays OWN_CLICKS: one value per candidate. Clicks are (userid, product_id) rows."""
+    maps = own_click_maps(clicks, candidates).withColumnRenamed("userid", "user_id") \
+        .withColumnsRenamed({"own_clicks": "__own", "n_clicks": "__n"})
+    counts = dict(train_clicks.where(F.col("product_id").isin(candidates)).groupBy("product_id").count().collect())
+    total = train_clicks.count() or 1
+    names = F.array(*map(F.lit, candidates)).cast("array<string>")
+    return users.join(maps, "user_id", "left").withColumns({
+        "own_clicks": F.transform(names, lambda p: F.coalesce(F.col("__own")[p], F.lit(0)).cast("double")),
+        "candidate_share": F.array(*(F.lit(counts.get(c, 0) / total) for c in candidates)).cast("array<double>"),
+    }).withColumn("own_share", F.transform("own_clicks", lambda n: F.coalesce(n / F.col("__n"), F.lit(0.0)))).drop("__own", "__n")
+
+
+def pair_cuts(users: DataFrame, columns: list[str]) -> dict[str, list[float]]:
+    """Cuts of array columns with one value per candidate, spread over all pairs."""
+    return {c: spread_cuts(users.select(F.explode(c).alias(c)), [c])[c] for c in columns}
+
+
+def _training_data(spark: SparkSession, data_dir: str, config: JobConfig) -> TrainingData:
+    users = train_user_table(spark, data_dir, config)
+    layout = fit_layout(users, config)
+    labelled = users.where(F.size("labels") > 0)
+    if config.pair_features:
+        clicks = history_clicks(spark, data_dir, "train", config)
+        labelled = with_own_clicks(labelled, clicks, clicks, layout.candidates)
+        layout.pair_cuts = pair_cuts(labelled, OWN_CLICKS)
+    if config.negative_ratio < 1:
+        layout.ratios = [config.negative_ratio]
+        labelled = with_samples(labelled, layout.candidates, layout.ratios, config.seed)
+    rows = write_and_reload(layout.rows(labelled, config.model), spark, "training_users")
+    return TrainingData(config, layout, labelled, rows)
 
 
-def hit_rate_by_fold(oof: DataFrame, labelled: DataFrame, k: int) -> DataFrame:
-    """Hit rate at k per fold and over all folds (fold null) from out-of-fold scores."""
-    ranked = ranked_lists(top_k_per_user(oof, k))
-    per_user = with_rates(labelled.join(ranked, "user_id", "left"), k)
-    by_fold = summarize_rates(per_user, ["fold"])
+def _scoring_rows(spark: SparkSession, data_dir: str, data: TrainingData) -> DataFrame:
+    """The test users in the columns that scoring reads."""
+    users = test_user_table(spark, data_dir, data.config)
+    if data.config.pair_features:
+        own, everyone = (history_clicks(spark, data_dir, cohort, data.config) for cohort in ("test", "train"))
+        users = with_own_clicks(users, own, everyone, data.layout.candidates)
+    return data.layout.rows(users, data.config.model)
+
+
+def _out_of_fold(models: ClickModels, rows: DataFrame, name: str = "oof_scores") -> DataFrame:
+    """The labelled users with the probabilities of the model that never saw them, written."""
+    scored = models.scored(rows, by_fold=True).select("user_id", "fold", "held", "positive", "probabilities")
+    return write_and_reload(scored, rows.sparkSession, name)
+
+
+def hit_rate_by_fold(scored: DataFrame, candidates: list[str], k: int) -> DataFrame:
+    """Hit rate at k per fold and over all folds (fold null) from out-of-fold probabilities."""
+    names = F.array(*map(F.lit, candidates)).cast("array<string>")
+    per_user = with_rates(scored.select("fold", F.transform("positive", lambda i: F.get(names, i)).alias("labels"),
+                                        top_products("probabilities", candidates, k).alias("ranked")), k)
     overall = summarize_rates(per_user).withColumn("fold", F.lit(None).cast("int"))
-    return by_fold.unionByName(overall).select(
+    return summarize_rates(per_user, ["fold"]).unionByName(overall).select(
         F.col("fold").cast("int"), "n_users", "hits", "hit_rate")
 
 
-def submission(scores: DataFrame, k: int = 3) -> DataFrame:
-    """Top-k products per user as ``userid, pred1..predk``, ties by product id."""
-    return ranks_to_columns(top_k_per_user(scores, k), k)
+def overall_hit_rate(scored: DataFrame, candidates: list[str], k: int):
+    """The row of ``hit_rate_by_fold`` over all folds."""
+    return hit_rate_by_fold(scored, candidates, k).where("fold is null").first()
 
 
-def _recommend(spark: SparkSession, data_dir: str, config: JobConfig, name: str,
-               out_path: str | None) -> DataFrame:
-    data = prepare_model_data(spark, data_dir, config)
-    fit = CrossFit(data)
-    rates = hit_rate_by_fold(fit.oof, _labelled(data), config.k)
-    overall = rates.filter(F.col("fold").isNull()).first()
-    log.warning("%s: out-of-fold hit rate at %d = %s over %s users", name, config.k,
-                overall["hit_rate"], overall["n_users"])
-    return _written_submission(spark, submission(fit.test_scores(), config.k), name, out_path)
+def submission(scored: DataFrame, candidates: list[str], k: int = 3) -> DataFrame:
+    """Top-k products per user as ``userid, pred1..predk``, ties by product id."""
+    best = scored.select(F.col("user_id").alias("userid"), top_products("probabilities", candidates, k).alias("best"))
+    return best.select("userid", *(F.get("best", F.lit(i)).alias(f"pred{i + 1}") for i in range(k)))
 
 
 def _written_submission(spark: SparkSession, recs: DataFrame, name: str, out_path: str | None) -> DataFrame:
@@ -91,6 +128,20 @@ def _written_submission(spark: SparkSession, recs: DataFrame, name: str, out_pat
         .select("userid", "pred1", "pred2", "pred3")
 
 
+# ---- recommenders ----------------------------------------------------------------------------
+
+
+def _recommend(spark: SparkSession, data_dir: str, config: JobConfig, name: str,
+               out_path: str | None) -> DataFrame:
+    data = _training_data(spark, data_dir, config)
+    models, names = cross_fit(data.rows, data.layout, config.model), data.layout.candidates
+    overall = overall_hit_rate(_out_of_fold(models, data.rows), names, config.k)
+    log.warning("%s: out-of-fold hit rate at %d = %s over %s users", name, config.k,
+                overall["hit_rate"], overall["n_users"])
+    scored = models.scored(_scoring_rows(spark, data_dir, data))
+    return _written_submission(spark, submission(scored, names, config.k), name, out_path)
+
+
 def recommend_main(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """From both logs to each test user's three products (five-fold boosted trees)."""
     return _recommend(spark, data_dir, MAIN_JOB, "recommend_main", out_path)
@@ -108,9 +159,11 @@ def recommend_own_clicks(spark: SparkSession, data_dir: str, out_path: str | Non
 
 def recommend_stacked(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Each test user's three best products by the second-level model's score."""
-    scores = stacked_scores(spark, data_dir).filter(F.col("cohort") == "test")
-    recs = submission(scores.select("user_id", "product_id", F.col("score2").alias("score")), MAIN_JOB.k)
-    return _written_submission(spark, recs, "recommend_stacked", out_path)
+    _, test, names = _stacked(spark, data_dir)
+    return _written_submission(spark, submission(test, names, MAIN_JOB.k), "recommend_stacked", out_path)
+
+
+# ---- scores and metrics ----------------------------------------------------------------------
 
 
 def model_vs_yardsticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,89 +179,110 @@ def model_vs_yardsticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n_users, *rates)], schema)
 
 
-def oof_cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = CrossFit(prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False))
-    return fit.oof.select("user_id", "product_id", "label", "fold", "score")
+def oof_cross_fit(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Every training pair with its out-of-fold score. The fold models are kept at ``models_path``."""
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    models = cross_fit(data.rows, data.layout, MAIN_JOB.model)
+    models.save(spark, models_path or new_output_path(spark, "fold_models"))
+    return by_pair(_out_of_fold(models, data.rows), data.layout.candidates, "fold").select(
+        "user_id", "product_id", "label", "fold", "score")
+
+
+def score_test_users(spark: SparkSession, data_dir: str, models_path: str) -> DataFrame:
+    """Every test pair with the mean probability of stored fold models; nothing is trained."""
+    models = ClickModels.load(spark, models_path)
+    rows = models.layout.rows(test_user_table(spark, data_dir, MAIN_JOB), MAIN_JOB.model)
+    return by_pair(models.scored(rows), models.layout.candidates).select("user_id", "product_id", "score")
 
 
 def click_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one click model on all training pairs and describe it, one row per tree."""
-    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
-    model = mdl.fit_click_model(data.train_pairs, MAIN_JOB.model)
-    weights = model.treeWeights
-    rows = [(i, float(weights[i]), t.depth, t.numNodes) for i, t in enumerate(model.trees)]
-    schema = "tree int, weight double, depth int, n_nodes int"
-    return spark.createDataFrame(rows, schema).withColumn("n_features", F.lit(model.numFeatures))
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    _, (trees,) = train(data.rows, data.layout.questions(), [Plan(MAIN_JOB.model)])
+
+    def depth(tree, node=0):
+        return 0 if tree.question[node] < 0 else 1 + max(depth(tree, tree.yes[node]), depth(tree, tree.no[node]))
+
+    rows = [(i, MAIN_JOB.model.step_size, depth(t), len(t.question), len(data.layout.features())) for i, t in enumerate(trees)]
+    return spark.createDataFrame(rows, "tree int, weight double, depth int, n_nodes int, n_features int")
+
+
+def _test_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The test users with the fold models' mean probabilities, and the candidates."""
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    models = cross_fit(data.rows, data.layout, MAIN_JOB.model)
+    scored = models.scored(_scoring_rows(spark, data_dir, data)).select("user_id", "probabilities")
+    return write_and_reload(scored, spark, "test_scores"), data.layout.candidates
 
 
 def ensemble_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CrossFit(prepare_model_data(spark, data_dir, MAIN_JOB)).test_scores()
+    return by_pair(*_test_scores(spark, data_dir))
 
 
 def scores_to_submission(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Top three per user from the ensemble's test scores, written as the submission file."""
-    recs = submission(ensemble_test_scores(spark, data_dir))
-    path = out_path or new_output_path(spark, "scores_to_submission")
-    write_recommendations(recs, path)
-    return recs
+    return _written_submission(spark, submission(*_test_scores(spark, data_dir)), "scores_to_submission", out_path)
 
 
 def oof_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
-    return hit_rate_by_fold(CrossFit(data).oof, _labelled(data), MAIN_JOB.k)
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    scored = _out_of_fold(cross_fit(data.rows, data.layout, MAIN_JOB.model), data.rows)
+    return hit_rate_by_fold(scored, data.layout.candidates, MAIN_JOB.k)
 
 
 def oof_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC per fold on held-out and on training pairs, and over all held-out scores."""
-    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
-    fit = CrossFit(data)
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    models, names = cross_fit(data.rows, data.layout, MAIN_JOB.model), data.layout.candidates
+    held_out = by_pair(_out_of_fold(models, data.rows), names, "fold")
     rows = []
-    for i, model in enumerate(fit.models):
-        valid = fit.oof.filter(F.col("fold") == i)
-        trained = mdl.mark_validation_users(data.train_pairs.filter(F.col("fold") != i),
-                                            fit.params.early_stop_share, fit.params.seed)
-        trained = mdl.positive_probability(model, trained.filter(~F.col("is_validation")), "score")
+    for i in [*range(len(models.trees)), None]:
+        valid, trained = held_out, None
+        if i is not None:
+            valid = held_out.where(F.col("fold") == i)
+            one = ClickModels(models.layout, models.start, [models.trees[i]])
+            trained = exact_auc(by_pair(one.scored(data.rows.where((F.col("fold") != i) & ~F.col("held"))), names))
         counts = valid.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
-        rows.append((i, counts[0], counts[1], exact_auc(trained), exact_auc(valid)))
-    counts = fit.oof.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
-    rows.append((None, counts[0], counts[1], None, exact_auc(fit.oof)))
+        rows.append((i, counts[0], counts[1], trained, exact_auc(valid)))
     schema = "fold int, n_pairs bigint, n_positive bigint, train_auc double, valid_auc double"
     return spark.createDataFrame(rows, schema)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most important features of fold 0's model, as shares of total split gain."""
-    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
-    model = mdl.fit_click_model(data.train_pairs.filter(F.col("fold") != 0), MAIN_JOB.model)
-    rows = mdl.importance_table(model, data.feature_names(), 30)
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    start, trees = train(data.rows, data.layout.questions(), [Plan(MAIN_JOB.model, held_fold=0)])
     schema = "rank int, family string, value string, name string, importance double"
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(ClickModels(data.layout, start, trees).importance(0), schema)
+
+
+def _stacked(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Train and test users with the probabilities of both levels: score1, and level two's probabilities."""
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    settings, names = MAIN_JOB.model, data.layout.candidates
+    level1 = cross_fit(data.rows, data.layout, settings)
+
+    def with_score1(scored: DataFrame, name: str) -> DataFrame:
+        rows = scored.withColumn("score1", F.col("probabilities")).withColumn("pair_values", F.col("probabilities"))
+        return write_and_reload(rows.drop("probabilities"), spark, name)
+
+    known = with_score1(level1.scored(data.rows, by_fold=True), "stacked_train_users")
+    new = with_score1(level1.scored(_scoring_rows(spark, data_dir, data)), "stacked_test_users")
+    layout = replace(data.layout, pair_cuts=pair_cuts(known, ["score1"]))
+    level2 = cross_fit(known, layout, settings)
+    train_scores = write_and_reload(level2.scored(known, by_fold=True), spark, "stacked_oof")
+    for name, scored in (("one", known.withColumn("probabilities", F.col("score1"))), ("two", train_scores)):
+        log.warning("level-%s out-of-fold hit rate at %d = %s", name, MAIN_JOB.k, overall_hit_rate(scored, names, MAIN_JOB.k)["hit_rate"])
+    return train_scores, level2.scored(new), names
 
 
 def stacked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level two: the same cross-fit with the level-one score as one more feature."""
-    data = prepare_model_data(spark, data_dir, MAIN_JOB)
-    level1 = CrossFit(data)
-    test1 = level1.test_scores()
-    train2 = mdl.add_score_feature(
-        data.train_pairs.join(level1.oof.select("user_id", "product_id", F.col("score").alias("score1")),
-                              ["user_id", "product_id"]), "score1")
-    test2 = mdl.add_score_feature(
-        data.test_pairs.join(test1.select("user_id", "product_id", F.col("score").alias("score1")),
-                             ["user_id", "product_id"]), "score1")
-    train2 = write_and_reload(train2, spark, "stacked_train_pairs")
-    test2 = write_and_reload(test2, spark, "stacked_test_pairs")
-    data2 = replace(data, train_pairs=train2, test_pairs=test2)
-    level2 = CrossFit(data2)
-    for name, fit in (("one", level1), ("two", level2)):
-        rates = hit_rate_by_fold(fit.oof, _labelled(data), MAIN_JOB.k)
-        log.warning("level-%s out-of-fold hit rate at %d = %s", name, MAIN_JOB.k,
-                    rates.filter(F.col("fold").isNull()).first()["hit_rate"])
-    train_rows = level2.oof.select(F.lit("train").alias("cohort"), "user_id", "product_id", "score1",
-                                   F.col("score").alias("score2"))
-    test_rows = mdl.ensemble_scores(level2.models, test2, "score2") \
-        .select(F.lit("test").alias("cohort"), "user_id", "product_id", "score1", "score2")
-    return train_rows.unionByName(test_rows)
+    known, new, names = _stacked(spark, data_dir)
+    both = known.withColumn("cohort", F.lit("train")).unionByName(new.withColumn("cohort", F.lit("test")))
+    at = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("product_id"))
+    return by_pair(both, names, "cohort", "score1", score="score2").select(
+        "cohort", "user_id", "product_id", F.get("score1", (at - 1).cast("int")).alias("score1"), "score2")
 
 
 # ---- hyperparameter search -------------------------------------------------------------------
@@ -218,8 +292,8 @@ SEARCH_SPACE = {
     "row_sample": (0.7, 1.0), "resample_every": (1, 10), "col_sample": (0.7, 1.0),
 }
 INTEGER_PARAMS = {"max_depth", "resample_every"}
-# Trees per trial: as many as the main job fits, since the best learning rate depends on their number.
-TRIAL_TREES = MAIN_JOB.model.max_iter
+# Enough leaves for trees of any depth searched.
+TRIAL_LEAVES = 16
 
 
 def _draw(rng: random.Random, around: dict | None = None, radius: float = 1.0) -> dict:
@@ -235,55 +309,37 @@ def _draw(rng: random.Random, around: dict | None = None, radius: float = 1.0) -
 
 
 def trial_model(base: ModelConfig, p: dict) -> ModelConfig:
-    """Map a trial's boosting parameters onto Spark's learner.
-
-    L1 and L2 leaf penalties have no exact Spark counterpart; they become the minimum gain of a
-    split and the minimum rows per leaf, which regularise the trees the same direction. Spark
-    redraws the row sample for every tree, so ``resample_every`` is recorded but has no effect.
-    """
-    return replace(base, step_size=p["learning_rate"], max_depth=p["max_depth"],
-                   min_info_gain=p["l1"] / 1000.0, min_instances_per_node=1 + int(round(p["l2"])),
-                   subsampling_rate=p["row_sample"], feature_subset=f"{p['col_sample']:.4f}",
-                   max_iter=TRIAL_TREES)
+    """A trial's boosting parameters as model settings."""
+    return replace(base, step_size=p["learning_rate"], max_depth=p["max_depth"], max_leaves=TRIAL_LEAVES, l1=p["l1"], l2=p["l2"],
+                   subsampling_rate=p["row_sample"], resample_every=p["resample_every"], column_rate=p["col_sample"])
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16,
-                          n_guided: int = 16, parallel: int = 4) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16, n_guided: int = 16,
+                          rounds: int = 2) -> DataFrame:
     """Random then guided search of seven parameters by out-of-fold hit rate at 3.
 
-    Trials of one phase are independent Spark jobs and run concurrently.
+    The random trials are trained together, in the same passes over the users; then the guided ones, in
+    ``rounds`` groups, each drawn closer around the best trial so far.
     """
-    data = prepare_model_data(spark, data_dir, MAIN_JOB, scoring=False)
-    labelled = write_and_reload(_labelled(data), spark, "labelled_users")
+    data = _training_data(spark, data_dir, MAIN_JOB)
     rng = random.Random(MAIN_JOB.seed)
+    trials: list[tuple[dict, float]] = []
 
-    def run(p: dict) -> float:
-        fit = CrossFit(data, trial_model(MAIN_JOB.model, p))
-        row = hit_rate_by_fold(fit.oof, labelled, MAIN_JOB.k).filter(F.col("fold").isNull()).first()
-        return float(row["hit_rate"] or 0.0)
+    def run(params: list[dict]) -> None:
+        fits = cross_fit_many(data.rows, data.layout, [Plan(trial_model(MAIN_JOB.model, p)) for p in params])
+        for p, models in zip(params, fits, strict=True):
+            scored = models.scored(data.rows, by_fold=True)
+            trials.append((p, float(overall_hit_rate(scored, data.layout.candidates, MAIN_JOB.k)["hit_rate"] or 0.0)))
 
-    trials: list[tuple[dict, float]] = []
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        first = [_draw(rng) for _ in range(n_random)]
-        trials += list(zip(first, pool.map(run, first)))
-        done = 0
-        while done < n_guided:
-            batch = min(parallel, n_guided - done)
-            best = max(trials, key=lambda t: t[1])[0]
-            radius = 0.25 * (1 - done / max(n_guided, 1)) + 0.05
-            params = [_draw(rng, best, radius) for _ in range(batch)]
-            trials += list(zip(params, pool.map(run, params)))
-            done += batch
+    run([_draw(rng) for _ in range(n_random)])
+    for i in range(rounds):
+        best = max(trials, key=lambda t: t[1])[0]
+        run([_draw(rng, best, 0.3 / (i + 1)) for _ in range(n_guided * i // rounds, n_guided * (i + 1) // rounds)])
     best_i = max(range(len(trials)), key=lambda i: (trials[i][1], -i))
     rows = [(i + 1, p["learning_rate"], p["max_depth"], p["l1"], p["l2"], p["row_sample"],
              p["resample_every"], p["col_sample"], h, i == best_i) for i, (p, h) in enumerate(trials)]
-    schema = T.StructType([T.StructField("trial", T.IntegerType()),
-                           T.StructField("learning_rate", T.DoubleType()),
-                           T.StructField("max_depth", T.IntegerType()), T.StructField("l1", T.DoubleType()),
-                           T.StructField("l2", T.DoubleType()), T.StructField("row_sample", T.DoubleType()),
-                           T.StructField("resample_every", T.IntegerType()),
-                           T.StructField("col_sample", T.DoubleType()), T.StructField("hit_rate", T.DoubleType()),
-                           T.StructField("best", T.BooleanType())])
+    schema = ("trial int, learning_rate double, max_depth int, l1 double, l2 double, row_sample double, "
+              "resample_every int, col_sample double, hit_rate double, best boolean")
     return spark.createDataFrame(rows, schema)
 
 
@@ -292,8 +348,8 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16
 
 def _multiclass_inputs(data: ModelData) -> tuple[DataFrame, DataFrame | None, list[str]]:
     """Positive rows with user vectors and class index, and the test user vectors if there are test users."""
-    from .pair_jobs import _families
-    fams = _families(data.config)
+    from .pair_jobs import families
+    fams = families(data.config)
     cands = data.candidates
     index = F.create_map(*[x for i, p in enumerate(cands) for x in (F.lit(p), F.lit(i))])
     train_vecs = data.space.user_vectors(data.train_users.filter(F.size("labels") > 0), fams, out_col="features")

@@ -37,7 +37,7 @@ CONFIG = JobConfig()
 SAMPLE_RATIO = 0.3
 
 
-def _families(config: JobConfig) -> list[str]:
+def families(config: JobConfig) -> list[str]:
     fams = list(config.set_families)
     if config.net_os_features:
         fams += ["os_max", "net_max"]
@@ -91,7 +91,7 @@ def test_user_table(spark: SparkSession, data_dir: str, config: JobConfig = CONF
 def fit_catalog(train_users: DataFrame, config: JobConfig = CONFIG) -> tuple[DataFrame, DataFrame]:
     """(catalog, pruning) fitted on the train user table."""
     count_cols = count_feature_columns(config, net_os=config.net_os_features)
-    catalog = write_and_reload(enc.feature_catalog(train_users, count_cols, _families(config)),
+    catalog = write_and_reload(enc.feature_catalog(train_users, count_cols, families(config)),
                                train_users.sparkSession, "feature_catalog")
     n_train = train_users.count()
     return catalog, enc.prune_catalog(catalog, n_train, config.min_feature_share)
@@ -153,7 +153,7 @@ def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = C
 
     Without ``scoring`` the test log is not read, and the test users and their pairs are None.
     """
-    families = _families(config)
+    fams = families(config)
     train_users = train_user_table(spark, data_dir, config)
     catalog, pruning = fit_catalog(train_users, config)
     count_cols = count_feature_columns(config, net_os=config.net_os_features)
@@ -162,7 +162,7 @@ def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = C
     shares = candidate_shares(history_clicks(spark, data_dir, "train", config), candidates) \
         if config.pair_features else {}
 
-    labelled = space.user_vectors(train_users.filter(F.size("labels") > 0), families) \
+    labelled = space.user_vectors(train_users.filter(F.size("labels") > 0), fams) \
         .select("user_id", "labels", "user_vec")
     labelled = _with_own_clicks(assign_folds(labelled, config.model.n_folds, config.seed),
                                 spark, data_dir, "train", candidates, config)
@@ -173,7 +173,7 @@ def prepare_model_data(spark: SparkSession, data_dir: str, config: JobConfig = C
     if not scoring:
         return ModelData(config, train_users, None, catalog, pruning, space, candidates, train_pairs, None)
     test_users = test_user_table(spark, data_dir, config)
-    scoring_users = _with_own_clicks(space.user_vectors(test_users, families).select("user_id", "user_vec"),
+    scoring_users = _with_own_clicks(space.user_vectors(test_users, fams).select("user_id", "user_vec"),
                                      spark, data_dir, "test", candidates, config)
     test_pairs = attach_features(expand_pairs(scoring_users, candidates, labels=None), candidates,
                                  config, shares).select("user_id", "product_id", "features")
