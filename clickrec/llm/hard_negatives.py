@@ -78,9 +78,10 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
     rest = vectors @ turn
     length = np.linalg.norm(rest, axis=1)
     codes, alignments = [], []
-    for _ in range(CODES):
+    for k in range(CODES):
         up = rest >= 0
-        along = np.abs(rest).mean(axis=1)
+        # Halving the length along each code halves the most that any dimension has left.
+        along = np.abs(rest).max(axis=1) / 2 if k == 0 else along / 2
         rest = rest - np.where(up, along[:, None], -along[:, None])
         codes.append(np.packbits(up, axis=1, bitorder="little").view(np.int64))
         alignments.append(along)

@@ -192,7 +192,7 @@ def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
     rooted = (prints.join(connected_components(links).withColumnRenamed("node", "simhash"), "simhash", "left")
               .withColumn("root", F.coalesce("root", "simhash")))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = rooted.select("simhash", "root").join(first, "root").select("simhash", "root", "component_id")
+    classes = join_hot(rooted.select("simhash", "root"), first, "root").select("simhash", "root", "component_id")
     return join_hot(slim, classes, "simhash")
 
 

@@ -74,8 +74,10 @@ def token_index(tokens: DataFrame) -> DataFrame:
     """
     rows = tokens.select("*", F.col("_metadata.file_name").alias("file")).mapInArrow(
         _checksums, "doc_id long, n_tokens long, file string, ids_crc32 long")
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = (tokens.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum("n_tokens").alias("total"))
+    # Names of part files only sort like their rows up to 100,000 files.
+    before = Window.orderBy(F.col("first_id").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (tokens.groupBy(F.col("_metadata.file_name").alias("file"))
+             .agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first_id"))
              .select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("file_start")))
     inside = (Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32")
               .rowsBetween(Window.unboundedPreceding, -1))
