@@ -8,7 +8,7 @@ node and picks each node's best question, so only one row per node reaches the d
 
 All models advance in the same passes, whatever data, features or settings they differ in. A fold model, a
 trial of a search or a variant without some features costs arithmetic, but no further job. Scores reached so
-far are stored with the users every STORED trees, so a pass never replays more trees than that, and a lost
+far are stored with the users every STORED trees, so a pass never works out more trees anew, and a lost
 executor repeats one pass.
 """
 
@@ -21,12 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ..config import ModelConfig
 from ..session import write_and_reload
 
-# Trees whose scores a pass works out again at most.
-STORED = 10
+# Trees of all models together whose scores a pass works out again at most.
+STORED = 100
 # Pairs held in a task at once.
 PAIRS = 1 << 17
 # Pairs that are worth a task of their own.
@@ -299,33 +300,43 @@ def _level_sums(batches: Iterator[pa.RecordBatch], questions: Questions, growing
                            pa.array([totals[k].astype("<f8").tobytes() for k in keys], pa.binary())], ["model", "node", "sums"])
 
 
-BEST = ("model int, node int, question int, gain double, yes_gradient double, yes_curvature double, "
-        "gradient double, curvature double")
+BEST = pa.schema([
+    ("model", pa.int32()), ("node", pa.int32()), ("question", pa.int32()), ("gain", pa.float64()),
+    ("yes_gradient", pa.float64()), ("yes_curvature", pa.float64()), ("gradient", pa.float64()), ("curvature", pa.float64())])
 
 
-def _best_split(table: pa.Table, growing: dict[int, Growing]) -> pa.Table:
-    """The best question of one node, from all tasks' sums; for node -1, the mean loss as gain."""
-    model, node = table.column("model")[0].as_py(), table.column("node")[0].as_py()
-    sums = sum(np.frombuffer(x.as_py(), "<f8") for x in table.column("sums"))
-    if node < 0:
-        row = (model, node, -1, float(sums[0] / sums[1]), 0.0, 0.0, 0.0, 0.0)
-    else:
-        s = growing[model].plan.settings
-        gradient, curvature = sums.reshape(2, -1)
+def _best_split(sums: np.ndarray, settings: ModelConfig, allowed: np.ndarray) -> tuple:
+    """The best question for a node with these sums: BEST without model and node."""
+    def worth(g, h):
+        return np.maximum(np.abs(g) - settings.l1, 0) ** 2 / (h + settings.l2 + 1e-9)
 
-        def worth(g, h):
-            return np.maximum(np.abs(g) - s.l1, 0) ** 2 / (h + s.l2 + 1e-9)
+    (yes_g, g), (yes_h, h) = ((x[:-1], x[-1]) for x in sums)
+    gains = worth(yes_g, yes_h) + worth(g - yes_g, h - yes_h) - worth(g, h)
+    fits = allowed & (yes_h >= settings.min_curvature) & (h - yes_h >= settings.min_curvature)
+    # Rounded, so that the order in which sums were added can't decide between equal questions.
+    gains = np.where(fits, np.round(gains, 7), 0.0)
+    best = int(gains.argmax())
+    return best, float(gains[best]), float(yes_g[best]), float(yes_h[best]), float(g), float(h)
 
-        (yes_g, g), (yes_h, h) = ((x[:-1], x[-1]) for x in (gradient, curvature))
-        gains = worth(yes_g, yes_h) + worth(g - yes_g, h - yes_h) - worth(g, h)
-        fits = growing[model].questions(len(yes_g)) & (yes_h >= s.min_curvature) & (h - yes_h >= s.min_curvature)
-        # Rounded, so that the order in which sums were added can't decide between equal questions.
-        gains = np.where(fits, np.round(gains, 7), 0.0)
-        best = int(gains.argmax())
-        row = (model, node, best, float(gains[best]), float(yes_g[best]), float(yes_h[best]), float(g), float(h))
-    names = [part.split()[0] for part in BEST.split(", ")]
-    types = [pa.int32()] * 3 + [pa.float64()] * 5
-    return pa.table({n: pa.array([v], t) for n, v, t in zip(names, row, types, strict=True)})
+
+def _decided(batches: Iterator[pa.RecordBatch], growing: dict[int, Growing]) -> Iterator[pa.RecordBatch]:
+    """A row of BEST for each node whose sums come to this task; for node -1, the mean loss as gain."""
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        for model, node, raw in zip(*(batch.column(c).to_pylist() for c in ("model", "node", "sums")), strict=True):
+            sums = np.frombuffer(raw, "<f8")
+            totals[model, node] = totals[model, node] + sums if (model, node) in totals else sums
+    allowed, rows = {}, []
+    for (model, node), sums in totals.items():
+        if node < 0:
+            rows.append((model, node, -1, float(sums[0] / sums[1]), 0.0, 0.0, 0.0, 0.0))
+            continue
+        sums = sums.reshape(2, -1)
+        if model not in allowed:
+            allowed[model] = growing[model].questions(sums.shape[1] - 1)
+        rows.append((model, node, *_best_split(sums, growing[model].plan.settings, allowed[model])))
+    if rows:
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), BEST.types, strict=True)], schema=BEST)
 
 
 def _best_splits(table: DataFrame, questions: Questions, growing: list[Growing], models: int) -> list:
@@ -333,7 +344,8 @@ def _best_splits(table: DataFrame, questions: Questions, growing: list[Growing],
     known = {m.number: m for m in growing}
     sums = table.mapInArrow(lambda batches: _level_sums(batches, questions, growing, models),
                             "model int, node int, sums binary")
-    return sums.groupBy("model", "node").applyInArrow(lambda part: _best_split(part, known), BEST).collect()
+    return sums.repartition("model", "node").mapInArrow(
+        lambda batches: _decided(batches, known), from_arrow_schema(BEST)).collect()
 
 
 def _with_scores(users: DataFrame, questions: Questions, growing: list[Growing], start: float | None) -> DataFrame:
@@ -373,7 +385,7 @@ def train(users: DataFrame, questions: Questions, plans: list[Plan]) -> tuple[fl
         best = _best_splits(table, questions, growing, len(plans))
         for m in growing:
             m.advance({row["node"]: row.asDict() for row in best if row["model"] == m.number})
-        if any(len(m.trees) - m.stored >= STORED for m in models if not m.done):
+        if sum(len(m.trees) - m.stored for m in models if not m.done) >= STORED:
             # Early stopping may take back trees whose scores are stored, but then the model is done.
             table = _with_scores(table, questions, models, None)
             for m in models:

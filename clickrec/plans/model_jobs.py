@@ -315,26 +315,29 @@ def trial_model(base: ModelConfig, p: dict) -> ModelConfig:
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16, n_guided: int = 16,
-                          rounds: int = 2) -> DataFrame:
+                          together: int = 2) -> DataFrame:
     """Random then guided search of seven parameters by out-of-fold hit rate at 3.
 
-    The random trials are trained together, in the same passes over the users; then the guided ones, in
-    ``rounds`` groups, each drawn closer around the best trial so far.
+    The random trials run first, side by side; then the guided ones, drawn near the best of them. All share
+    one stored table of users, and ``together`` trials at a time are trained in the same passes over it.
     """
     data = _training_data(spark, data_dir, MAIN_JOB)
     rng = random.Random(MAIN_JOB.seed)
     trials: list[tuple[dict, float]] = []
 
-    def run(params: list[dict]) -> None:
+    def rates(params: list[dict]) -> list[float]:
         fits = cross_fit_many(data.rows, data.layout, [Plan(trial_model(MAIN_JOB.model, p)) for p in params])
-        for p, models in zip(params, fits, strict=True):
-            scored = models.scored(data.rows, by_fold=True)
-            trials.append((p, float(overall_hit_rate(scored, data.layout.candidates, MAIN_JOB.k)["hit_rate"] or 0.0)))
+        scored = [models.scored(data.rows, by_fold=True) for models in fits]
+        return [float(overall_hit_rate(s, data.layout.candidates, MAIN_JOB.k)["hit_rate"] or 0.0) for s in scored]
+
+    def run(params: list[dict]) -> None:
+        groups = [params[at:at + together] for at in range(0, len(params), together)]
+        with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
+            trials.extend(zip(params, (rate for found in pool.map(rates, groups) for rate in found), strict=True))
 
     run([_draw(rng) for _ in range(n_random)])
-    for i in range(rounds):
-        best = max(trials, key=lambda t: t[1])[0]
-        run([_draw(rng, best, 0.3 / (i + 1)) for _ in range(n_guided * i // rounds, n_guided * (i + 1) // rounds)])
+    best = max(trials, key=lambda t: t[1])[0]
+    run([_draw(rng, best, 0.2) for _ in range(n_guided)])
     best_i = max(range(len(trials)), key=lambda i: (trials[i][1], -i))
     rows = [(i + 1, p["learning_rate"], p["max_depth"], p["l1"], p["l2"], p["row_sample"],
              p["resample_every"], p["col_sample"], h, i == best_i) for i, (p, h) in enumerate(trials)]

@@ -47,7 +47,9 @@ def test_search_draws_stay_in_the_space():
         for name, (lo, hi) in model_jobs.SEARCH_SPACE.items():
             assert lo <= d[name] <= hi
         params = model_jobs.trial_model(ModelConfig(), d)
-        assert params.max_iter == model_jobs.TRIAL_TREES and 0 < params.subsampling_rate <= 1
-        assert params.max_iter == model_jobs.MAIN_JOB.model.max_iter
+        assert params.max_iter == ModelConfig().max_iter and params.max_leaves > max(model_jobs.SEARCH_SPACE["max_depth"])
+        assert (params.step_size, params.max_depth, params.l1, params.l2) == (d["learning_rate"], d["max_depth"], d["l1"], d["l2"])
+        assert (params.subsampling_rate, params.resample_every, params.column_rate) == (
+            d["row_sample"], d["resample_every"], d["col_sample"])
     again = random.Random(42)
     assert model_jobs._draw(again) == first

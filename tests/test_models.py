@@ -4,73 +4,108 @@ positives well above chance, and the submission names three distinct candidates
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickrec.operators.metrics import exact_auc
-from clickrec.operators.model import importance_table
-from clickrec.plans import model_jobs
-from clickrec.plans.feature_jobs import personal_history_hit_rate, popularity_hit_rate
-from clickrec.plans.pair_jobs import prepare_model_data
+from clickrec.plans import experiments, model_jobs
+from clickrec.plans.click_models import ClickModels, by_pair, cross_fit
+from clickrec.plans.common import clean_log, rules
+from clickrec.plans.feature_jobs import candidate_products, personal_history_hit_rate, popularity_hit_rate, user_features_test
+from clickrec.plans.pair_jobs import negative_pairs, positive_pairs, user_folds
 
 from .conftest import data_root
 
+FEW_TREES = replace(model_jobs.MAIN_JOB, model=replace(model_jobs.MAIN_JOB.model, max_iter=2))
+
 
 @pytest.fixture(scope="module")
-def fitted(spark):
-    data = prepare_model_data(spark, os.path.join(data_root(), "sf0.01"), model_jobs.MAIN_JOB)
-    return data, model_jobs.CrossFit(data)
+def folder():
+    return os.path.join(data_root(), "sf0.01")
 
 
-def test_out_of_fold_scores_cover_each_pair_once(fitted):
-    data, fit = fitted
-    pairs = {(r.user_id, r.product_id, r.label, r.fold) for r in
-             data.train_pairs.select("user_id", "product_id", "label", "fold").collect()}
-    rows = fit.oof.select("user_id", "product_id", "label", "fold", "score").collect()
-    assert len(rows) == len(pairs)
+@pytest.fixture(scope="module")
+def fitted(spark, folder):
+    data = model_jobs._training_data(spark, folder, model_jobs.MAIN_JOB)
+    models = cross_fit(data.rows, data.layout, data.config.model)
+    return data, models, model_jobs._out_of_fold(models, data.rows)
+
+
+def test_out_of_fold_scores_cover_each_pair_once(spark, folder, fitted):
+    data, models, scored = fitted
+    fold = {r.userid: r.fold for r in user_folds(spark, folder).collect()}
+    pairs = {(r.userid, r.product_id, r.label, fold[r.userid]) for part in (positive_pairs, negative_pairs)
+             for r in part(spark, folder).collect()}
+    rows = by_pair(scored, data.layout.candidates, "fold").collect()
+    assert len(rows) == len(pairs) and len(models.trees) == 5
     assert {(r.user_id, r.product_id, r.label, r.fold) for r in rows} == pairs
     assert all(0.0 <= r.score <= 1.0 for r in rows)
-    assert len(fit.models) == 5
 
 
 def test_held_out_ranking_beats_chance(fitted):
-    data, fit = fitted
-    auc = exact_auc(fit.oof)
+    data, _, scored = fitted
+    auc = exact_auc(by_pair(scored, data.layout.candidates))
     assert auc is not None and auc > 0.65, auc
-    rates = model_jobs.hit_rate_by_fold(fit.oof, model_jobs._labelled(data), 3)
+    rates = model_jobs.hit_rate_by_fold(scored, data.layout.candidates, 3)
     overall = rates.filter(F.col("fold").isNull()).first()
-    chance = 3 / len(data.candidates)
+    chance = 3 / len(data.layout.candidates)
     assert overall["hit_rate"] > 5 * chance, (overall["hit_rate"], chance)
     assert rates.filter(F.col("fold").isNotNull()).count() == 5
 
 
-def test_submission_has_three_distinct_candidates(fitted):
-    data, fit = fitted
-    recs = model_jobs.submission(fit.test_scores()).collect()
-    test_users = {r.user_id for r in data.test_users.select("user_id").collect()}
-    assert {r.userid for r in recs} == test_users
-    cands = set(data.candidates)
+def test_loaded_models_score_test_users_like_fresh_ones(spark, folder, fitted, tmp_path):
+    data, models, _ = fitted
+    models.save(spark, str(tmp_path / "models"))
+    loaded = ClickModels.load(spark, str(tmp_path / "models"))
+    rows = model_jobs._scoring_rows(spark, folder, data)
+    fresh = {r.user_id: r.probabilities for r in models.scored(rows).collect()}
+    again = loaded.layout.rows(user_features_test(spark, folder), data.config.model)
+    assert {r.user_id: r.probabilities for r in loaded.scored(again).collect()} == fresh
+    recs = model_jobs.submission(models.scored(rows), data.layout.candidates).collect()
+    assert {r.userid for r in recs} == set(fresh)
+    candidates = {r.product_id for r in candidate_products(spark, folder).collect()}
+    assert set(data.layout.candidates) == candidates
     for r in recs:
-        preds = [r.pred1, r.pred2, r.pred3]
-        assert len(set(preds)) == 3 and set(preds) <= cands
+        named = list(r[1:])
+        assert len(set(named)) == 3 and set(named) <= candidates
+        assert named == sorted(candidates, key=lambda p: (-fresh[r.userid][data.layout.candidates.index(p)], p))[:3]
 
 
 def test_stacked_scores_cover_training_and_scoring_pairs(spark, fitted):
-    data, _ = fitted
-    rows = model_jobs.stacked_scores(spark, os.path.join(data_root(), "sf0.01")).collect()
-    train = {(r.user_id, r.product_id) for r in data.train_pairs.select("user_id", "product_id").collect()}
-    test = {(r.user_id, r.product_id) for r in data.test_pairs.select("user_id", "product_id").collect()}
-    got_train = [(r.user_id, r.product_id) for r in rows if r.cohort == "train"]
-    got_test = [(r.user_id, r.product_id) for r in rows if r.cohort == "test"]
-    assert sorted(got_train) == sorted(train) and sorted(got_test) == sorted(test)
+    small = os.path.join(data_root(), "sf0.001")
+    rows = model_jobs.stacked_scores(spark, small).collect()
+    candidates = [r.product_id for r in candidate_products(spark, small).collect()]
+    known = {(r.userid, r.product_id) for part in (positive_pairs, negative_pairs) for r in part(spark, small).collect()}
+    new = {(r.user_id, p) for r in user_features_test(spark, small).collect() for p in candidates}
+    for cohort, pairs in (("train", known), ("test", new)):
+        assert sorted((r.user_id, r.product_id) for r in rows if r.cohort == cohort) == sorted(pairs)
     assert all(0.0 <= r.score1 <= 1.0 and 0.0 <= r.score2 <= 1.0 for r in rows)
 
 
 def test_importance_names_only_user_features_and_candidates(fitted):
-    data, fit = fitted
-    rows = importance_table(fit.models[0], data.feature_names())
+    rows = fitted[1].importance(0)
     assert rows and {r[1] for r in rows} <= {"count", "tier", "product", "title", "candidate"}
+    assert [r[0] for r in rows] == list(range(1, len(rows) + 1)) and 0 < sum(r[4] for r in rows) <= 1 + 1e-9
+
+
+def test_the_last_period_changes_no_ranking(spark, folder):
+    log, title_rules = clean_log(spark, folder, "train"), rules(spark, folder)
+    last = F.col("date") >= experiments.PERIODS[2]
+    other = log.withColumn("product_id", F.when(last, F.lit("20200000000")).otherwise(F.col("product_id")))
+    found = [experiments.rank_next_period(x, title_rules, job=FEW_TREES) for x in (log, other.where(~last | (F.col("userid") % 2 == 0)))]
+    first, second = ({r.user_id: r.ranked for r in ranked.collect()} for _, _, ranked in found)
+    assert first == second and first and found[0][:2] == found[1][:2]
+
+
+def test_ratios_train_on_their_share_of_negatives_and_score_all_pairs(spark, folder):
+    negatives = {r.userid: r["count"] for r in negative_pairs(spark, folder).groupBy("userid").count().collect()}
+    n_positive = positive_pairs(spark, folder).count()
+    rows = experiments.negative_ratio_tradeoff(spark, folder, job=FEW_TREES).collect()
+    assert [(r.ratio, r.n_positive, r.n_negative) for r in rows] == [
+        (ratio, n_positive, sum(k * tenths // 10 for k in negatives.values())) for ratio, tenths in ((0.1, 1), (0.3, 3), (1.0, 10))]
+    assert {r.n_scored for r in rows} == {n_positive + sum(negatives.values())}
 
 
 def test_model_and_yardsticks_share_their_users_without_a_test_log(spark, tmp_path):
