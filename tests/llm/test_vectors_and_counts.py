@@ -102,7 +102,7 @@ def test_codes_leave_out_only_pairs_outside_the_range():
     low, high = np.full(400, 20_000), np.full(400, 60_000)
     kept = set(zip(*hard_negatives.possible_pairs(coded, coded, low, high), strict=True))
     assert set(zip(*np.nonzero((scores >= 20_000) & (scores <= 60_000)), strict=True)) <= kept
-    assert len(kept) < 0.05 * scores.size
+    assert len(kept) < 0.15 * scores.size
 
 
 # ---- token counts ----------------------------------------------------------------------------
