@@ -258,7 +258,7 @@ class Growing:
         if self.depth == 0 and -1 in found:
             self.losses.append(found[-1]["gain"])
             if np.argmin(self.losses) <= len(self.losses) - 1 - s.patience:
-                del self.trees[int(np.argmin(self.losses)):]
+                del self.trees[max(1, int(np.argmin(self.losses))):]
                 self.done = True
                 return
         opened = []
