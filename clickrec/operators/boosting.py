@@ -10,10 +10,14 @@ All models advance in the same passes, whatever data, features or settings they
 trial of a search or a variant without some features costs arithmetic, but no further job. Scores reached so
 far are stored with the users every STORED trees, so a pass never works out more trees anew, and a lost
 executor repeats one pass.
+
+Many models are dealt to parts, and the table then has one row per user and part. So a task never holds the
+scores of all models, and few users with many models still make work for many tasks.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -26,12 +30,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ..config import ModelConfig
 from ..session import write_and_reload
 
-# Trees of all models together whose scores a pass works out again at most.
-STORED = 100
+# Trees of a part's models together whose scores a pass works out again at most.
+STORED = 50
 # Pairs held in a task at once.
 PAIRS = 1 << 17
-# Pairs that are worth a task of their own.
+# Pairs that are worth a task of their own, counted once for each model.
 TASK_PAIRS = 1 << 14
+# Models whose scores lie in one row at most.
+PART_MODELS = 20
 
 # Columns that the users' table has besides others: feature_ids and feature_values list a user's non-zero
 # features; positive lists the candidates clicked, by number. unused lists those left out of training: for a
@@ -204,14 +210,28 @@ def _blocks(batches: Iterator[pa.RecordBatch], questions: Questions) -> Iterator
             yield rows, Block(questions, rows)
 
 
+def _part_blocks(batches: Iterator[pa.RecordBatch], questions: Questions,
+                 models: list[Growing], parts: int) -> Iterator[tuple[pa.RecordBatch, Block, list[Growing]]]:
+    """Blocks of rows of one part each, with those of ``models`` that the part holds."""
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = batch.column("part").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)
+
+    for rows, block in _blocks(runs(), questions):
+        part = rows.column("part")[0].as_py()
+        yield rows, block, [m for m in models if m.number % parts == part]
+
+
 def _probability(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-score.astype(np.float64)))
 
 
-def _stored_scores(rows: pa.RecordBatch, models: int) -> np.ndarray:
-    """[model, user, candidate]: the scores stored with the rows."""
+def _stored_scores(rows: pa.RecordBatch, candidates: int) -> np.ndarray:
+    """[model of the part, user, candidate]: the scores stored with the rows."""
     flat = np.frombuffer(b"".join(rows.column("scores").to_pylist()), np.float32)
-    return flat.reshape(rows.num_rows, models, -1).transpose(1, 0, 2)
+    return flat.reshape(rows.num_rows, -1, candidates).transpose(1, 0, 2)
 
 
 # ---- training --------------------------------------------------------------------------------
@@ -222,8 +242,9 @@ class Growing:
 
     def __init__(self, number: int, plan: Plan):
         self.number, self.plan = number, plan
+        # Finished trees, after ``before`` others that a snapshot leaves out; scores of the first ``stored`` are stored.
         self.trees: list[Tree] = []
-        self.stored = 0
+        self.before = self.stored = 0
         self.losses: list[float] = []
         self.done = plan.settings.max_iter < 1
         self._start()
@@ -231,6 +252,12 @@ class Growing:
     def _start(self) -> None:
         self.tree, self.open, self.depth = Tree(), [0], 0
 
+    def snapshot(self) -> Growing:
+        """The model as tasks need it: without the trees whose scores are stored, so that it stays small."""
+        small = copy.copy(self)
+        small.trees, small.before, small.stored, small.losses = self.trees[self.stored:], self.stored, 0, []
+        return small
+
     def weights(self, block: Block, score: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """(gradient, curvature, used, watched) of the loss on every pair of the block."""
         s = self.plan.settings
@@ -238,14 +265,14 @@ class Growing:
         kept = ~block.unused[:, self.plan.sample]
         used = (seen & ~block.held)[:, None] & kept
         if s.subsampling_rate < 1:
-            used = used & (block.chance(s.seed, len(self.trees) // s.resample_every) < s.subsampling_rate)
+            used = used & (block.chance(s.seed, (self.before + len(self.trees)) // s.resample_every) < s.subsampling_rate)
         p = _probability(score)
         return p - block.label, p * (1 - p), used, (seen & block.held)[:, None] & kept
 
     def questions(self, total: int) -> np.ndarray:
         """Which questions this tree may ask."""
         s, allowed = self.plan.settings, self.plan.allowed
-        drawn = np.random.default_rng([s.seed, len(self.trees)]).random(total) < s.column_rate
+        drawn = np.random.default_rng([s.seed, self.before + len(self.trees)]).random(total) < s.column_rate
         return drawn if allowed is None else drawn & allowed
 
     def leaf(self, gradient: float, curvature: float) -> float:
@@ -277,17 +304,17 @@ class Growing:
 
 
 def _level_sums(batches: Iterator[pa.RecordBatch], questions: Questions, growing: list[Growing],
-                models: int) -> Iterator[pa.RecordBatch]:
+                parts: int) -> Iterator[pa.RecordBatch]:
     """The task's sums for every open node, and at the start of a tree the loss on held-back users (node -1)."""
     totals: dict[tuple[int, int], np.ndarray] = {}
 
     def add(key, values):
         totals[key] = totals[key] + values if key in totals else values
 
-    for rows, block in _blocks(batches, questions):
-        stored = _stored_scores(rows, models)
-        for g in growing:
-            score = stored[g.number] + block.score(g.trees[g.stored:])
+    for rows, block, held in _part_blocks(batches, questions, growing, parts):
+        stored = _stored_scores(rows, questions.n_candidates)
+        for g in held:
+            score = stored[g.number // parts] + block.score(g.trees)
             gradient, curvature, used, watched = g.weights(block, score)
             if g.depth == 0 and watched.any():
                 loss = np.logaddexp(0, np.where(block.label, -score, score))[watched]
@@ -339,24 +366,26 @@ def _decided(batches: Iterator[pa.RecordBatch], growing: dict[int, Growing]) ->
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), BEST.types, strict=True)], schema=BEST)
 
 
-def _best_splits(table: DataFrame, questions: Questions, growing: list[Growing], models: int) -> list:
+def _best_splits(table: DataFrame, questions: Questions, growing: list[Growing], parts: int) -> list:
     """One pass over the users: a row of BEST for each open node."""
+    growing = [m.snapshot() for m in growing]
     known = {m.number: m for m in growing}
-    sums = table.mapInArrow(lambda batches: _level_sums(batches, questions, growing, models),
+    sums = table.mapInArrow(lambda batches: _level_sums(batches, questions, growing, parts),
                             "model int, node int, sums binary")
     return sums.repartition("model", "node").mapInArrow(
         lambda batches: _decided(batches, known), from_arrow_schema(BEST)).collect()
 
 
-def _with_scores(users: DataFrame, questions: Questions, growing: list[Growing], start: float | None) -> DataFrame:
+def _with_scores(users: DataFrame, questions: Questions, models: list[Growing], parts: int, start: float | None) -> DataFrame:
     """``users`` with the scores of all finished trees, stored anew; from ``start`` when there are none yet."""
     columns = [f.name for f in users.schema if f.name != "scores"]
+    models = [m.snapshot() for m in models]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in _blocks(batches, questions):
-            before = np.full((len(growing), *block.shape), start, np.float32) if start is not None \
-                else _stored_scores(rows, len(growing))
-            now = np.stack([before[g.number] + block.score(g.trees[g.stored:]) for g in growing], axis=1)
+        for rows, block, held in _part_blocks(batches, questions, models, parts):
+            before = np.full((len(held), *block.shape), start, np.float32) if start is not None \
+                else _stored_scores(rows, questions.n_candidates)
+            now = np.stack([before[m.number // parts] + block.score(m.trees) for m in held], axis=1)
             yield pa.record_batch([*map(rows.column, columns), pa.array([x.tobytes() for x in now], pa.binary())],
                                   [*columns, "scores"])
 
@@ -376,18 +405,24 @@ def train(users: DataFrame, questions: Questions, plans: list[Plan]) -> tuple[fl
         return 0.0, [[] for _ in plans]
     share = min(max(counts["positive"] / pairs, 1e-6), 1 - 1e-6)
     start = float(np.log(share / (1 - share)))
-    # A table of few users may lie in one file; its pairs are worth more tasks.
-    tasks = min(users.sparkSession.sparkContext.defaultParallelism, int(pairs) // TASK_PAIRS)
-    users = users.repartition(tasks) if tasks > users.rdd.getNumPartitions() else users
+    # A table of few users may lie in one file; its pairs, once for each model, are worth more tasks.
+    tasks = min(users.sparkSession.sparkContext.defaultParallelism, int(pairs) * len(plans) // TASK_PAIRS)
+    user_tasks = max(1, min(tasks, int(pairs) // TASK_PAIRS))
+    parts = min(len(plans), max(tasks // user_tasks, -(-len(plans) // PART_MODELS)))
+    users = users.select(*USER_COLUMNS, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    if parts > 1:
+        users = users.repartitionByRange(max(tasks, users.rdd.getNumPartitions()), "part", "user_id")
+    elif tasks > users.rdd.getNumPartitions():
+        users = users.repartition(tasks)
     models = [Growing(i, plan) for i, plan in enumerate(plans)]
-    table = _with_scores(users.select(*USER_COLUMNS), questions, models, start)
+    table = _with_scores(users, questions, models, parts, start)
     while growing := [m for m in models if not m.done]:
-        best = _best_splits(table, questions, growing, len(plans))
+        best = _best_splits(table, questions, growing, parts)
         for m in growing:
             m.advance({row["node"]: row.asDict() for row in best if row["model"] == m.number})
-        if sum(len(m.trees) - m.stored for m in models if not m.done) >= STORED:
+        if sum(len(m.trees) - m.stored for m in models if not m.done) >= STORED * parts:
             # Early stopping may take back trees whose scores are stored, but then the model is done.
-            table = _with_scores(table, questions, models, None)
+            table = _with_scores(table, questions, models, parts, None)
             for m in models:
                 m.stored = len(m.trees)
     return start, [m.trees for m in models]

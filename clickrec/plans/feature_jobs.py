@@ -120,6 +120,29 @@ def label_repeat_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(repeated > 0).cast("bigint").alias("users_any_repeat"))
 
 
+def next_click_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products users of a product click in the label period, and how much more often than all users do.
+
+    One row per pair of a product in history and a next product that some user clicked in that order, which may
+    be the same. A user counts once for a pair. confidence is the share of the product's users who clicked the
+    next one, lift that share over the next product's share of all users with history.
+    """
+    log = parsed_log(spark, data_dir, "train", CONFIG)
+    users = feat.user_aggregates(log, {}, CONFIG, clicks=True, categories=False, labels=True) \
+        .filter(F.col("history_rows") > 0).select("products", "labels")
+    users = write_and_reload(users, spark, "clicked_then_next")
+    before = users.select(F.explode("products").alias("product_id"), "labels")
+    both = (before.select("product_id", F.explode("labels").alias("next_product_id"))
+            .groupBy("product_id", "next_product_id").agg(F.count(F.lit(1)).alias("n_both")))
+    n_history = before.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_history"))
+    n_next = (users.select(F.explode("labels").alias("next_product_id"))
+              .groupBy("next_product_id").agg(F.count(F.lit(1)).alias("n_next")))
+    confidence = F.col("n_both") / F.col("n_history")
+    return both.join(n_history, "product_id").join(n_next, "next_product_id").select(
+        "product_id", "next_product_id", "n_history", "n_next", "n_both", confidence.alias("confidence"),
+        (confidence / (F.col("n_next") / F.lit(users.count()))).alias("lift"))
+
+
 def _labelled_train_users(log: DataFrame) -> DataFrame:
     """(user_id, labels) of train users with history and a non-empty label set."""
     agg = feat.user_aggregates(log, {}, CONFIG, clicks=False, categories=False, labels=True)

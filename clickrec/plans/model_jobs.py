@@ -188,6 +188,26 @@ def oof_cross_fit(spark: SparkSession, data_dir: str, models_path: str | None =
         "user_id", "product_id", "label", "fold", "score")
 
 
+@dataclass
+class KeptModels:
+    """Where fold models are stored, and their hit rate at k on the users that each never saw."""
+
+    path: str
+    hit_rate: float | None
+
+
+def keep_fold_models(spark: SparkSession, data_dir: str, path: str | None = None) -> KeptModels | None:
+    """Train the fold models on the train log and store them; None if no train user has a label."""
+    data = _training_data(spark, data_dir, MAIN_JOB)
+    if not data.layout.candidates:
+        return None
+    models = cross_fit(data.rows, data.layout, MAIN_JOB.model)
+    path = path or new_output_path(spark, "fold_models")
+    models.save(spark, path)
+    rate = overall_hit_rate(_out_of_fold(models, data.rows), data.layout.candidates, MAIN_JOB.k)
+    return KeptModels(path, rate["hit_rate"])
+
+
 def score_test_users(spark: SparkSession, data_dir: str, models_path: str) -> DataFrame:
     """Every test pair with the mean probability of stored fold models; nothing is trained."""
     models = ClickModels.load(spark, models_path)
@@ -314,26 +334,24 @@ def trial_model(base: ModelConfig, p: dict) -> ModelConfig:
                    subsampling_rate=p["row_sample"], resample_every=p["resample_every"], column_rate=p["col_sample"])
 
 
-def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16, n_guided: int = 16,
-                          together: int = 2) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, data_dir: str, n_random: int = 16, n_guided: int = 16) -> DataFrame:
     """Random then guided search of seven parameters by out-of-fold hit rate at 3.
 
-    The random trials run first, side by side; then the guided ones, drawn near the best of them. All share
-    one stored table of users, and ``together`` trials at a time are trained in the same passes over it.
+    The random trials run first, then the guided ones, drawn near the best of them. All share one stored table
+    of users, and the models of all trials of a kind are trained in the same passes over it.
     """
     data = _training_data(spark, data_dir, MAIN_JOB)
     rng = random.Random(MAIN_JOB.seed)
     trials: list[tuple[dict, float]] = []
 
-    def rates(params: list[dict]) -> list[float]:
-        fits = cross_fit_many(data.rows, data.layout, [Plan(trial_model(MAIN_JOB.model, p)) for p in params])
-        scored = [models.scored(data.rows, by_fold=True) for models in fits]
-        return [float(overall_hit_rate(s, data.layout.candidates, MAIN_JOB.k)["hit_rate"] or 0.0) for s in scored]
+    def rate(models: ClickModels) -> float:
+        scored = models.scored(data.rows, by_fold=True)
+        return float(overall_hit_rate(scored, data.layout.candidates, MAIN_JOB.k)["hit_rate"] or 0.0)
 
     def run(params: list[dict]) -> None:
-        groups = [params[at:at + together] for at in range(0, len(params), together)]
-        with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
-            trials.extend(zip(params, (rate for found in pool.map(rates, groups) for rate in found), strict=True))
+        fits = cross_fit_many(data.rows, data.layout, [Plan(trial_model(MAIN_JOB.model, p)) for p in params])
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            trials.extend(zip(params, pool.map(rate, fits), strict=True))
 
     run([_draw(rng) for _ in range(n_random)])
     best = max(trials, key=lambda t: t[1])[0]
