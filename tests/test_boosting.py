@@ -80,3 +80,13 @@ def test_boosting_stops_when_held_back_users_gain_nothing(spark, case):
     held = users.selectExpr("user_id", "fold", "user_id % 3 = 0 as held", *users.columns[3:])
     _, (trees,) = train(held, questions, [Plan(replace(PLAIN, max_iter=60, max_depth=5, max_leaves=16, patience=3))])
     assert len(trees) < 57
+
+
+def test_many_models_grow_as_each_alone(case):
+    users, questions, *_ = case
+    settings = replace(PLAIN, max_iter=6, max_depth=2, max_leaves=4, step_size=0.3, subsampling_rate=0.8, resample_every=2)
+    plans = [Plan(replace(settings, seed=seed)) for seed in range(23)]
+    _, together = train(users, questions, plans)
+    for i in (0, 11, 22):
+        _, (alone,) = train(users, questions, plans[i:i + 1])
+        assert [t.question for t in alone] == [t.question for t in together[i]]
