@@ -406,20 +406,26 @@ def _long_probabilities(df: DataFrame, cands: list[str]) -> DataFrame:
             .withColumn("product_id", F.element_at(names, F.col("__i") + 1)).drop("__i", "probs"))
 
 
+def top_classes(probs: DataFrame, cands: list[str], k: int = 3) -> DataFrame:
+    """Each user's ``k`` most probable products with rank and probability, ties by product id."""
+    top = top_k_per_user(_long_probabilities(probs, cands).withColumnRenamed("probability", "score"), k)
+    return top.select(F.col("user_id").alias("userid"), F.col("rank").cast("int"), "product_id",
+                      F.col("score").alias("probability"))
+
+
 def multiclass_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test user's three most probable candidates under the product-as-class model."""
     models, _, test_vecs, cands = _multiclass_fit(spark, data_dir, scoring=True)
-    probs = mdl.class_probabilities(models, test_vecs).drop("features")
-    long = _long_probabilities(probs, cands).withColumnRenamed("probability", "score")
-    top = top_k_per_user(long, 3)
-    return top.select(F.col("user_id").alias("userid"), F.col("rank").cast("int"), "product_id",
-                      F.col("score").alias("probability"))
+    return top_classes(mdl.class_probabilities(models, test_vecs).drop("features"), cands)
 
 
-def multiclass_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out precision at 3, micro AUC and log loss of the multiclass model."""
-    _, oof, _, cands = _multiclass_fit(spark, data_dir, scoring=False)
-    long = _long_probabilities(oof.drop("features"), cands)
+def multiclass_quality(scored: DataFrame, cands: list[str]) -> DataFrame:
+    """Precision at 3, micro AUC and log loss of class probabilities.
+
+    ``scored`` has one row per user: user_id, labels, and probs with one number per product of ``cands``.
+    """
+    spark = scored.sparkSession
+    long = _long_probabilities(scored, cands)
     long = write_and_reload(long.withColumn("truth", F.array_contains("labels", F.col("product_id")).cast("int")),
                             spark, "multiclass_oof")
     ranked = ranked_lists(top_k_per_user(long.withColumnRenamed("probability", "score"), 3))
@@ -430,3 +436,9 @@ def multiclass_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     loss = long.filter(F.col("truth") == 1).agg(F.avg(log_loss(F.col("probability")))).first()[0]
     schema = "n_users bigint, precision_at_3 double, micro_auc double, log_loss double"
     return spark.createDataFrame([(prec["n_users"], prec["precision_at_3"], auc, loss)], schema)
+
+
+def multiclass_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision at 3, micro AUC and log loss of the multiclass model."""
+    _, oof, _, cands = _multiclass_fit(spark, data_dir, scoring=False)
+    return multiclass_quality(oof.drop("features"), cands)

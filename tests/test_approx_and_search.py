@@ -53,3 +53,11 @@ def test_search_draws_stay_in_the_space():
             d["row_sample"], d["resample_every"], d["col_sample"])
     again = random.Random(42)
     assert model_jobs._draw(again) == first
+
+
+def test_search_returns_all_trials_and_one_best(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(model_jobs, "MAIN_JOB", model_jobs.MAIN_JOB.with_model(max_iter=2, n_folds=2))
+    rows = model_jobs.hyperparameter_search(spark, sf0001, n_random=2, n_guided=2).orderBy("trial").collect()
+    assert [r.trial for r in rows] == [1, 2, 3, 4]
+    best = max(rows, key=lambda r: (r.hit_rate, -r.trial))
+    assert [r.trial for r in rows if r.best] == [best.trial]
