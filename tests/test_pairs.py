@@ -12,8 +12,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from clickrec.operators.pairs import add_pair_features, assign_folds, own_click_maps
+from clickrec.operators.pairs import add_pair_features, assign_folds, expand_pairs, own_click_maps, sample_negatives
 from clickrec.plans import feature_jobs, pair_jobs
+from clickrec.plans.click_models import with_samples
 from clickrec.plans.pair_jobs import SAMPLE_RATIO
 
 from .conftest import data_root
@@ -150,3 +151,17 @@ def test_pair_features_count_own_clicks_on_the_candidate(spark):
     assert got[(1, "c")] == (0.0, 0.0, 0.0)
     assert got[(2, "a")] == (0.0, 0.0, 0.5)
     assert got[(3, "b")] == (0.0, 0.0, 0.25)
+
+
+def test_samples_on_user_rows_are_those_of_the_pairs(spark):
+    candidates = [f"p{i:02}" for i in range(23)]
+    users = spark.createDataFrame([(i, candidates[i % 5:i % 7]) for i in range(40)], "user_id long, labels array<string>")
+    sampled = with_samples(users, candidates, [0.1, 0.3, 1.0], 42)
+    assert "Join" not in sampled._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.user_id: r.sampled for r in sampled.collect()}
+    negatives = expand_pairs(users, candidates).where("label = 0")
+    for k, ratio in enumerate((0.1, 0.3, 1.0)):
+        kept = {i: [] for i in range(40)}
+        for r in sample_negatives(negatives, ratio, 42, "user_id").orderBy("user_id", "product_id").collect():
+            kept[r.user_id].append(r.product_id)
+        assert {user: lists[k] for user, lists in found.items()} == kept
