@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickrec.config import ModelConfig
-from clickrec.operators.boosting import Plan, Questions, score, train
+from clickrec.operators.boosting import Block, Growing, Plan, Questions, _level_sums, score, train
 
 USERS, CANDIDATES, FEATURES = 60, 7, 5
 PLAIN = ModelConfig(max_iter=1, max_depth=1, step_size=1.0, subsampling_rate=1.0, early_stop_share=0.0, min_curvature=0.0)
@@ -90,3 +91,21 @@ def test_many_models_grow_as_each_alone(case):
     for i in (0, 11, 22):
         _, (alone,) = train(users, questions, plans[i:i + 1])
         assert [t.question for t in alone] == [t.question for t in together[i]]
+
+
+def test_fold_models_share_their_draws(case, monkeypatch):
+    users, questions, *_ = case
+    drawn, chance = [], Block.chance
+    monkeypatch.setattr(Block, "chance", lambda *a: drawn.append(a[1:]) or chance(*a))
+    rows = users.toArrow().combine_chunks()
+    scores = np.zeros((5, CANDIDATES), np.float32).tobytes()
+    rows = rows.append_column("part", pa.array([0] * USERS, pa.int32())).append_column("scores", pa.array([scores] * USERS, pa.binary()))
+    models = [Growing(fold, Plan(replace(PLAIN, subsampling_rate=0.8), held_fold=fold)) for fold in range(5)]
+    (sums,) = _level_sums(iter(rows.to_batches()), questions, models, 1)
+    assert sums.num_rows == 5 and len(drawn) == 1
+
+
+def test_models_may_finish_before_those_of_other_parts(case):
+    users, questions, *_ = case
+    plans = [Plan(replace(PLAIN, max_iter=1 + 2 * (i % 2))) for i in range(22)]
+    assert [len(trees) for trees in train(users, questions, plans)[1]] == [1, 3] * 11
