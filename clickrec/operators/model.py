@@ -17,8 +17,13 @@ def with_class_metadata(df: DataFrame, label_col: str, n_classes: int) -> DataFr
 
 
 def fit_multiclass(train: DataFrame, n_classes: int, params: ModelConfig) -> RandomForestClassificationModel:
-    """Product-as-class model: a random forest over user features (Spark's GBT is binary only)."""
+    """Product-as-class model: a random forest over user features (Spark's GBT is binary only).
+
+    Every task sends the class counts of all open nodes, however few rows it has. So there are no more tasks than
+    run at once, and what a task receives doesn't grow with the table.
+    """
     data = with_class_metadata(train.select("features", "label"), "label", n_classes)
+    data = data.coalesce(train.sparkSession.sparkContext.defaultParallelism)
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", seed=params.seed,
                                 numTrees=max(params.max_iter, 20), maxDepth=params.max_depth + 3,
                                 subsamplingRate=params.subsampling_rate, maxBins=params.max_bins)

@@ -61,3 +61,17 @@ def test_forest_knows_classes_without_rows_and_models_are_averaged(spark):
     for user, _, label in rows:
         assert len(both[user]) == 3 and both[user][2] == 0 and both[user][label] > 0.8
         assert both[user] == pytest.approx([(x + y) / 2 for x, y in zip(one[user], two[user], strict=True)])
+
+
+def test_forest_is_fitted_by_no_more_tasks_than_run_at_once(spark):
+    context = spark.sparkContext
+    rows = [(Vectors.dense([float(i % 2), float(i % 5)]), i % 2) for i in range(200)]
+    users = spark.createDataFrame(rows, ["features", "label"]).repartition(5 * context.defaultParallelism)
+    context.setJobGroup("forest", "fit a forest on a table of many parts")
+    try:
+        fit_multiclass(users, 2, ModelConfig())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("forest") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= context.defaultParallelism
