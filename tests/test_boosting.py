@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from clickrec.config import ModelConfig
-from clickrec.operators.boosting import Block, Growing, Plan, Questions, _level_sums, score, train
+from clickrec.operators import boosting
+from clickrec.operators.boosting import Block, Growing, Plan, Questions, _level_sums, _packed, _unpacked, score, train
 
 USERS, CANDIDATES, FEATURES = 60, 7, 5
 PLAIN = ModelConfig(max_iter=1, max_depth=1, step_size=1.0, subsampling_rate=1.0, early_stop_share=0.0, min_curvature=0.0)
@@ -109,3 +110,20 @@ def test_models_may_finish_before_those_of_other_parts(case):
     users, questions, *_ = case
     plans = [Plan(replace(PLAIN, max_iter=1 + 2 * (i % 2))) for i in range(22)]
     assert [len(trees) for trees in train(users, questions, plans)[1]] == [1, 3] * 11
+
+
+def test_lists_survive_being_stored_as_bytes(case):
+    rows = case[0].select("user_id", "feature_ids", "feature_values", "unused").toArrow().combine_chunks().to_batches()[0].slice(3, 20)
+    stored = pa.record_batch([rows.column(0), *(_packed(rows.column(i)) for i in (1, 2, 3))], rows.schema.names)
+    assert stored.column("feature_ids").type == pa.binary()
+    assert _unpacked(stored.slice(2, 9)).to_pylist() == rows.slice(2, 9).to_pylist()
+
+
+def test_passes_store_one_score_for_candidates_with_equal_scores(case, monkeypatch):
+    users, questions, *_ = case
+    stored, write = [], boosting.write_and_reload
+    monkeypatch.setattr(boosting, "write_and_reload", lambda *a: stored.append(write(*a)) or stored[-1])
+    monkeypatch.setattr(boosting, "STORED", 2)
+    about_users = np.arange(questions.starts()[-1]) < questions.n_user
+    train(users, questions, [Plan(replace(PLAIN, max_iter=5), allowed=about_users)] * 3)
+    assert len(stored) > 1 and all({len(row.scores) for row in table.collect()} == {3 * 4} for table in stored)
