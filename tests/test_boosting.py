@@ -127,3 +127,12 @@ def test_passes_store_one_score_for_candidates_with_equal_scores(case, monkeypat
     about_users = np.arange(questions.starts()[-1]) < questions.n_user
     train(users, questions, [Plan(replace(PLAIN, max_iter=5), allowed=about_users)] * 3)
     assert len(stored) > 1 and all({len(row.scores) for row in table.collect()} == {3 * 4} for table in stored)
+
+
+def test_fold_models_of_a_trial_lie_in_the_same_part(case, monkeypatch):
+    users, questions, *_ = case
+    passes, best_splits = [], boosting._best_splits
+    monkeypatch.setattr(boosting, "_best_splits", lambda *a: passes.append(a[2:]) or best_splits(*a))
+    train(users, questions, [Plan(replace(PLAIN, seed=trial), held_fold=fold) for trial in range(8) for fold in range(5)])
+    (growing, parts), = passes
+    assert parts > 1 and all(len({m.number % parts for m in growing if m.plan.settings.seed == trial}) == 1 for trial in range(8))
