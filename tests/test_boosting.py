@@ -136,3 +136,15 @@ def test_fold_models_of_a_trial_lie_in_the_same_part(case, monkeypatch):
     train(users, questions, [Plan(replace(PLAIN, seed=trial), held_fold=fold) for trial in range(8) for fold in range(5)])
     (growing, parts), = passes
     assert parts > 1 and all(len({m.number % parts for m in growing if m.plan.settings.seed == trial}) == 1 for trial in range(8))
+
+
+def test_passes_read_answers_in_place_of_features(case, monkeypatch):
+    users, questions, answers, *_ = case
+    stored, write = [], boosting.write_and_reload
+    monkeypatch.setattr(boosting, "write_and_reload", lambda *a: stored.append(write(*a)) or stored[-1])
+    train(users, questions, [Plan(PLAIN)])
+    assert not {"feature_ids", "feature_values", "pair_values"} & set(stored[0].columns)
+    rows = _unpacked(stored[0].orderBy("user_id").toArrow().combine_chunks().to_batches()[0])
+    block = Block(questions, rows)
+    for question, expected in enumerate(answers):
+        assert (np.broadcast_to(block.answers(question), block.shape).T == expected).all()
