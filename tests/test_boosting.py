@@ -10,7 +10,7 @@ import pytest
 
 from clickrec.config import ModelConfig
 from clickrec.operators import boosting
-from clickrec.operators.boosting import Block, Growing, Plan, Questions, _level_sums, _packed, _unpacked, score, train
+from clickrec.operators.boosting import Block, Growing, Plan, Questions, Tree, _level_sums, _packed, _unpacked, score, train
 
 USERS, CANDIDATES, FEATURES = 60, 7, 5
 PLAIN = ModelConfig(max_iter=1, max_depth=1, step_size=1.0, subsampling_rate=1.0, early_stop_share=0.0, min_curvature=0.0)
@@ -148,3 +148,26 @@ def test_passes_read_answers_in_place_of_features(case, monkeypatch):
     block = Block(questions, rows)
     for question, expected in enumerate(answers):
         assert (np.broadcast_to(block.answers(question), block.shape).T == expected).all()
+
+
+def test_few_clicked_pairs_cost_no_step_for_every_pair(case, monkeypatch):
+    users, questions, *_ = case
+    rows = users.toArrow().combine_chunks()
+    values = np.zeros((USERS, CANDIDATES))
+    values[[3, 3, 20, 41], [0, 5, 2, 5]] = 0.5, 0.9, 0.9, 0.5
+    rows = rows.set_column(rows.schema.get_field_index("pair_values"), "pair_values", pa.array(values.tolist()))
+    tree, about_pair = Tree(), questions.starts()[1]
+    tree.split(0, about_pair, 1.0, 0.5, -0.25)
+    tree.split(1, about_pair + 1, 1.0, 2.0, 1.0)
+    tree.split(2, 1, 1.0, -0.5, 0.125)
+    few, each = (Block(questions, rows.to_batches()[0]) for _ in range(2))
+    each.special = None  # every pair is worked out on its own
+    sizes, reached = [], Block.reached
+    monkeypatch.setattr(Block, "reached", lambda *a: sizes.append(reached(*a)) or sizes[-1])
+    score = few.score([tree])
+    assert len(few.special[0]) == 4 and max(x.size for x in sizes) < score.size
+    assert (score == each.score([tree])).all() and len(np.unique(score)) == 4
+    trained, group = np.arange(USERS) % 5 != 2, np.arange(CANDIDATES)
+    found, expected = (b.sums(tree, [3, 4, 5, 6], trained, score, group, b.drawn(0, 0.8, 1, 0), True) for b in (few, each))
+    for some, whole in zip(found, expected, strict=True):
+        assert some == pytest.approx(whole)
