@@ -12,6 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from clickrec.operators.encoding import feature_catalog
 from clickrec.operators.pairs import add_pair_features, assign_folds, expand_pairs, own_click_maps, sample_negatives
 from clickrec.plans import feature_jobs, pair_jobs
 from clickrec.plans.click_models import with_samples
@@ -165,3 +166,14 @@ def test_samples_on_user_rows_are_those_of_the_pairs(spark):
         for r in sample_negatives(negatives, ratio, 42, "user_id").orderBy("user_id", "product_id").collect():
             kept[r.user_id].append(r.product_id)
         assert {user: lists[k] for user, lists in found.items()} == kept
+
+
+def test_catalog_reads_the_users_once_and_lists_counts_that_nobody_has(spark, tmp_path):
+    path = str(tmp_path / "users")
+    rows = [(1, 2, 0, ["a", "b"]), (2, 0, 0, ["b"]), (3, 5, 0, [])]
+    spark.createDataFrame(rows, "user_id long, n_a long, n_b long, products array<string>").write.parquet(path)
+    catalog = feature_catalog(spark.read.parquet(path), ["n_a", "n_b"], ["product"])
+    assert {(r.family, r.value): r.n_users for r in catalog.collect()} == {
+        ("count", "n_a"): 2, ("count", "n_b"): 0, ("product", "a"): 1, ("product", "b"): 2}
+    plan = catalog._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[.*\] parquet", plan)) == 1
